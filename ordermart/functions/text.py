@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 # case-sensitive, so "Null" or "N/A" stay data.
 NULL_TOKENS = ("NULL", "null", "")
 
-_EDGE_WHITESPACE = r"^\s+|\s+$"
+# White space removed from both ends of a landed field: space, tab, line
+# feed, carriage return, form feed and vertical tab.
+EDGE_WHITESPACE = " \t\n\r\f\u000b"
 
 
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, _EDGE_WHITESPACE, "")
+    return F.trim(c, F.lit(EDGE_WHITESPACE))
 
 
 def null_if_token(c: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.schemas import EntitySpec
+from ordermart.sources.tables import spread
 
 
 def file_load_times(manifest: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def raw_from_landed(landed: DataFrame, manifest: DataFrame, spec: EntitySpec) ->
     broadcast threshold and otherwise sort-merges, with adaptive skew
     splitting for a file that holds a large share of the rows.
     """
-    rows = landed.select(*spec.typed_columns(), F.col("source_file_name"))
+    rows = spread(landed).select(*spec.typed_columns(), F.col("source_file_name"))
     return rows.join(file_load_times(manifest), "source_file_name", "left").select(
         *spec.field_names, "load_ts", "source_file_name"
     )
