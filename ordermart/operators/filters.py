@@ -34,7 +34,9 @@ ALL_MASKS = 1 << len(FACETS)
 # Facets tried as the join pivot, most selective first.
 PIVOT_ORDER = ("restaurant_name", "cuisine", "region", "loyalty_tier", "order_channel")
 
-_MONTH = F.expr("INTERVAL 1 MONTH")
+
+def _one_month() -> Column:
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def _all(conds: list[Column]) -> Column:
@@ -66,7 +68,7 @@ def request_ranges(requests: DataFrame, wide: DataFrame) -> DataFrame:
 
 
 def _months(df: DataFrame) -> DataFrame:
-    months = F.sequence(F.trunc("date_from", "month"), F.trunc("date_to", "month"), _MONTH)
+    months = F.sequence(F.trunc("date_from", "month"), F.trunc("date_to", "month"), _one_month())
     return df.withColumn("month", F.explode_outer(months))
 
 
@@ -182,7 +184,7 @@ def match_requests(resolved: DataFrame, lines: DataFrame) -> DataFrame:
         *[F.col(f).alias(f"_r_{f}") for f in FACETS],
     )
     pname, pvalue = _pivot(sel)
-    months = F.sequence(F.trunc("_from", "month"), F.trunc("_to", "month"), _MONTH)
+    months = F.sequence(F.trunc("_from", "month"), F.trunc("_to", "month"), _one_month())
     req = req.withColumn("_pname", pname).withColumn("_pvalue", pvalue).withColumn("_month", F.explode(months))
 
     offers = F.array(
