@@ -15,6 +15,9 @@ Two ways to compute it, with identical results:
   the full backfill, one shuffle by key.
 * :func:`merge_run` applies one new run to a stored history: the nightly
   incremental step.
+
+Both are :func:`apply_runs`, which applies any number of runs to a stored
+history in one pass.
 """
 
 from __future__ import annotations
@@ -68,49 +71,56 @@ def _expand(cand: DataFrame, spec: HistorySpec, *extra: str) -> DataFrame:
 def run_candidates(source: DataFrame, spec: HistorySpec, run_columns: tuple[str, ...] = RUN_COLUMNS) -> DataFrame:
     """One candidate row per key and run.
 
-    A hash aggregate with map-side partial aggregation, so a key that fills
-    a large share of the source is reduced in every input partition before
+    An aggregate with map-side partial aggregation, so a key that fills a
+    large share of the source is reduced in every input partition before
     anything is shuffled.
     """
     cand = _eligible(source, spec).groupBy(spec.key, *run_columns).agg(_candidate(spec))
     return _expand(cand, spec, *run_columns)
 
 
-def replay_history(source: DataFrame, spec: HistorySpec, run_columns: tuple[str, ...] = RUN_COLUMNS) -> DataFrame:
-    """The history after applying every run in ``run_columns`` order.
-
-    After the candidate aggregate a key has at most one row per run, so the
-    window partitions stay small even for a very hot key.
+def apply_runs(
+    history: DataFrame | None,
+    source: DataFrame,
+    spec: HistorySpec,
+    run_columns: tuple[str, ...] = RUN_COLUMNS,
+) -> DataFrame:
+    """Apply the runs in ``source`` to ``history``, in ``run_columns`` order.
+
+    Equal to applying the runs one after another: a candidate is accepted
+    when its time is later than the key's latest version start and every
+    earlier candidate of this call. The result is the history with each
+    affected open version closed at the key's first accepted time, plus the
+    new versions. With no history this is the full replay; with
+    ``run_columns=()`` the whole source is one run.
+
+    The candidate aggregate leaves at most one row per key and run, so the
+    windows stay small even for a very hot key; the history is joined to the
+    accepted versions by key only.
     """
     cand = run_candidates(source, spec, run_columns)
-    by_run = Window.partitionBy(spec.key).orderBy(*run_columns)
-    before = by_run.rowsBetween(Window.unboundedPreceding, -1)
-    accepted = cand.withColumn("_prev", F.max(spec.changed_at).over(before)).where(
+    if history is not None:
+        prior = history.groupBy(spec.key).agg(F.max("valid_from").alias("_prior"))
+        cand = cand.join(prior, spec.key, "left")
+    else:
+        cand = cand.withColumn("_prior", F.lit(None).cast("timestamp_ntz"))
+    order = list(run_columns) or [F.lit(0)]
+    before = Window.partitionBy(spec.key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.greatest(F.col("_prior"), F.max(spec.changed_at).over(before))
+    accepted = cand.withColumn("_prev", prev).where(
         F.col("_prev").isNull() | (F.col(spec.changed_at) > F.col("_prev"))
     )
     by_time = Window.partitionBy(spec.key).orderBy(spec.changed_at)
-    return accepted.select(
+    opened = accepted.select(
         spec.key,
         *spec.attributes,
         spec.changed_at,
         F.col(spec.changed_at).alias("valid_from"),
         F.lead(spec.changed_at).over(by_time).alias("valid_to"),
     )
-
-
-def merge_run(history: DataFrame, batch: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Apply ``batch`` as one run to ``history``.
-
-    Keys are compared with the start of their latest version, which is the
-    latest earlier accepted time; rerunning the same batch therefore
-    accepts nothing and returns the history unchanged.
-    """
-    cand = _expand(_eligible(batch, spec).groupBy(spec.key).agg(_candidate(spec)), spec)
-    latest = history.groupBy(spec.key).agg(F.max("valid_from").alias("_latest"))
-    accepted = cand.join(latest, spec.key, "left").where(
-        F.col("_latest").isNull() | (F.col(spec.changed_at) > F.col("_latest"))
-    ).drop("_latest")
-    closes = accepted.select(spec.key, F.col(spec.changed_at).alias("_close_at"))
+    if history is None:
+        return opened
+    closes = accepted.groupBy(spec.key).agg(F.min(spec.changed_at).alias("_close_at"))
     kept = history.join(closes, spec.key, "left").select(
         spec.key,
         *spec.attributes,
@@ -120,16 +130,19 @@ def merge_run(history: DataFrame, batch: DataFrame, spec: HistorySpec) -> DataFr
         .otherwise(F.col("valid_to"))
         .alias("valid_to"),
     )
-    opened = accepted.select(
-        spec.key,
-        *spec.attributes,
-        spec.changed_at,
-        F.col(spec.changed_at).alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
     return kept.unionByName(opened)
 
 
+def replay_history(source: DataFrame, spec: HistorySpec, run_columns: tuple[str, ...] = RUN_COLUMNS) -> DataFrame:
+    """The history after applying every run of ``source`` in load order: the full backfill."""
+    return apply_runs(None, source, spec, run_columns)
+
+
+def merge_run(history: DataFrame, batch: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Apply ``batch`` as one run to ``history``; rerunning it changes nothing."""
+    return apply_runs(history, batch, spec, run_columns=())
+
+
 def empty_history(spark, source: DataFrame, spec: HistorySpec) -> DataFrame:
     """A history with no versions and the columns of ``spec`` typed like ``source``."""
     fields = {f.name: f.dataType for f in source.schema.fields}

@@ -211,3 +211,94 @@ def top_restaurants_by_revenue(spark: SparkSession, tables_dir: str) -> DataFram
     rest = _wh(spark, tables_dir).restaurant_performance()
     order = [F.col("net_revenue").desc_nulls_first()] + [F.col(c).asc_nulls_first() for c in RESTAURANT_KEY]
     return quality.ranked_sample(rest, 10, order)
+
+
+# Stored warehouse -----------------------------------------------------------
+
+def route_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file with the raw table its path selects (NULL if none)."""
+    from ordermart.sources.landing import route_files
+    from ordermart.sources.tables import read_table
+
+    return route_files(read_table(spark, tables_dir, "landed_files"))
+
+
+def _store(spark: SparkSession, purpose: str):
+    from ordermart.plans.build import WarehouseStore
+    from ordermart.session import run_folder
+
+    return WarehouseStore(spark, run_folder(spark, purpose))
+
+
+def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed file into the raw tables, then the full stored build."""
+    from ordermart.plans.build import build, load_from_landed
+    from ordermart.sources.tables import read_table
+
+    store = _store(spark, "warehouse")
+    load_from_landed(spark, tables_dir, store, read_table(spark, tables_dir, "landed_files"))
+    return build(store)
+
+
+def _middle_load_time(staged: DataFrame):
+    times = sorted(r.load_ts for r in staged.select("load_ts").distinct().collect() if r.load_ts is not None)
+    return times[(len(times) - 1) // 2] if times else None
+
+
+def _history_run(spark: SparkSession, staged: DataFrame, spec, purpose: str, cutoff) -> DataFrame:
+    from ordermart.operators.history import merge_run, replay_history
+    from ordermart.session import run_folder
+    from ordermart.sources.store import VersionedTable
+
+    cutoff = _middle_load_time(staged) if cutoff is None else cutoff
+    table = VersionedTable(spark, run_folder(spark, purpose))
+    before = staged.where(F.col("load_ts") <= F.lit(cutoff)) if cutoff is not None else staged.limit(0)
+    batch = staged.where(F.col("load_ts") > F.lit(cutoff)) if cutoff is not None else staged
+    table.publish(replay_history(before, spec))
+    table.publish(merge_run(table.read(), batch, spec))
+    # Applying the same batch again publishes an identical version.
+    table.publish(merge_run(table.read(), batch, spec))
+    return table.read()
+
+
+def scd2_merge_run(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Customer history of files loaded up to ``cutoff``, merged with all later rows as one run.
+
+    The default cutoff is the middle distinct load time.
+    """
+    from ordermart.operators.history import CUSTOMER_HISTORY
+
+    return _history_run(spark, _wh(spark, tables_dir).stg_customers, CUSTOMER_HISTORY, "customer-history-run", cutoff)
+
+
+def menu_item_history_run(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Menu item history up to ``cutoff`` merged with all later rows as one run."""
+    from ordermart.operators.history import MENU_ITEM_HISTORY
+
+    return _history_run(spark, _wh(spark, tables_dir).stg_menu_items, MENU_ITEM_HISTORY, "menu-item-history-run", cutoff)
+
+
+def ingest_and_build_cycle(spark: SparkSession, tables_dir: str, cutoffs: list | None = None) -> DataFrame:
+    """The production loop: per cutoff, load newly landed files, one history run, rebuild.
+
+    Default cutoffs split the landing period in three; the last is the
+    latest arrival. Returns the customer history after the last cycle.
+    """
+    from ordermart.plans.build import build, customer_history, load_from_landed
+    from ordermart.sources.tables import read_table
+
+    manifest = read_table(spark, tables_dir, "landed_files")
+    if cutoffs is None:
+        b = manifest.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
+        step = (b.hi - b.lo) / 3
+        cutoffs = [b.lo + step, b.lo + 2 * step, b.hi]
+    store = _store(spark, "cycle")
+    previous = None
+    for cutoff in cutoffs:
+        window = F.col("landed_at") <= F.lit(cutoff)
+        if previous is not None:
+            window = window & (F.col("landed_at") > F.lit(previous))
+        load_from_landed(spark, tables_dir, store, manifest.where(window))
+        build(store, one_run_per_cycle=True)
+        previous = cutoff
+    return customer_history(store)

@@ -57,6 +57,10 @@ class EntitySpec:
         """All-text schema used to read the CSV files by position."""
         return StructType([StructField(f.name, StringType(), True) for f in self.fields])
 
+    def typed_columns_for_schema(self) -> list[Column]:
+        """Typed NULL columns: the raw table's field types without any data."""
+        return [f.convert(F.lit(None).cast("string")).alias(f.name) for f in self.fields]
+
     def typed_columns(self) -> list[Column]:
         """Clean and convert every field of an all-text row."""
         return [f.convert(landed_text(F.col(f.name))).alias(f.name) for f in self.fields]
