@@ -302,3 +302,67 @@ def ingest_and_build_cycle(spark: SparkSession, tables_dir: str, cutoffs: list |
         build(store, one_run_per_cycle=True)
         previous = cutoff
     return customer_history(store)
+
+
+# Validation suite -----------------------------------------------------------
+
+def validation_suite(spark: SparkSession, tables_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Every data-quality figure as one labelled table; detail tables are written beside it.
+
+    Raw orders and the fact are written once and shared by all checks.
+    """
+    from functools import reduce
+
+    from ordermart.session import run_folder
+
+    wh = _wh(spark, tables_dir)
+    folder = out_folder or run_folder(spark, "validation")
+    wh.raw["raw_orders"].write.mode("overwrite").parquet(f"{folder}/raw_orders")
+    raw_orders = spark.read.parquet(f"{folder}/raw_orders")
+    wh.fact_orders.write.mode("overwrite").parquet(f"{folder}/fact_orders")
+    fact = spark.read.parquet(f"{folder}/fact_orders")
+
+    def figure(name: str, df: DataFrame, column: str) -> DataFrame:
+        return df.select(F.lit(name).alias("check_name"), F.col(column).cast("bigint").alias("value"))
+
+    def rows(df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n"))
+
+    raw = dict(wh.raw, raw_orders=raw_orders)
+    counts = quality.row_counts({n: raw[n] for n in ("raw_customers", "raw_restaurants", "raw_menu_items", "raw_orders")})
+    dup_raw = quality.duplicate_keys(raw_orders, RAW_ORDER_KEY, "record_count")
+    dup_fact = quality.duplicate_keys(fact, RAW_ORDER_KEY, "cnt")
+    nulls = quality.null_profile(raw_orders, NULL_PROFILE_COLUMNS)
+    parts = [counts.select(F.concat(F.lit("raw_count_"), "table_name").alias("check_name"), F.col("row_count").alias("value"))]
+    parts.append(figure("raw_duplicate_pairs", rows(dup_raw), "n"))
+    parts.append(figure("fact_duplicate_pairs", rows(dup_fact), "n"))
+    parts += [figure(f"null_{c}", nulls, f"null_{c}") for c in NULL_PROFILE_COLUMNS]
+    parts.append(figure("raw_source_files", rows(quality.rows_per_value(raw_orders, "source_file_name")), "n"))
+    parts.append(figure("fact_count", quality.row_count(fact, "fact_count"), "fact_count"))
+    parts.append(figure("missing_keys", quality.missing_keys(fact, FACT_KEY_COLUMNS), "missing_keys"))
+    suite = reduce(DataFrame.unionByName, parts)
+
+    star = Warehouse(wh.raw)
+    star.__dict__["fact_orders"] = fact
+    daily = star.revenue_daily()
+    details = {
+        "duplicate_raw_lines": dup_raw,
+        "duplicate_fact_lines": dup_fact,
+        "amount_check": quality.sample(fact, AMOUNT_CHECK_COLUMNS),
+        "customer_history_preview": quality.sample(
+            star.dim_customer, CUSTOMER_HISTORY_PREVIEW_COLUMNS, order=[F.col("customer_key").asc_nulls_first()]
+        ),
+        "first_revenue_days": quality.sample(daily, FIRST_REVENUE_DAY_COLUMNS, order=[F.col("full_date").asc_nulls_first()]),
+        "top_items_by_revenue": quality.ranked_sample(
+            star.item_performance(), 10,
+            [F.col("net_revenue").desc_nulls_first()] + [F.col(c).asc_nulls_first() for c in ITEM_KEY],
+        ),
+        "top_restaurants_by_revenue": quality.ranked_sample(
+            star.restaurant_performance(), 10,
+            [F.col("net_revenue").desc_nulls_first()] + [F.col(c).asc_nulls_first() for c in RESTAURANT_KEY],
+        ),
+    }
+    for name, df in details.items():
+        df.write.mode("overwrite").parquet(f"{folder}/details/{name}")
+    suite.write.mode("overwrite").parquet(f"{folder}/suite")
+    return spark.read.parquet(f"{folder}/suite")

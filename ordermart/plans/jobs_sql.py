@@ -249,3 +249,31 @@ FROM item_performance QUALIFY position <= 10"""
 TOP_RESTAURANTS_BY_REVENUE_SQL = _VIEWS + """SELECT *, CAST(row_number() OVER (ORDER BY net_revenue DESC NULLS FIRST,
   restaurant_id NULLS FIRST, restaurant_name NULLS FIRST, region NULLS FIRST, city NULLS FIRST, state NULLS FIRST,
   status NULLS FIRST) AS INTEGER) AS position FROM restaurant_performance QUALIFY position <= 10"""
+
+ROUTE_LANDED_FILES_SQL = r"""SELECT file_path, size_bytes, CAST(landed_at AS TIMESTAMP) AS landed_at,
+  CASE WHEN regexp_full_match(file_path, '.*restaurant_orders_expanded[.]csv') THEN 'raw_orders'
+       WHEN regexp_full_match(file_path, '.*restaurant_customers_expanded[.]csv') THEN 'raw_customers'
+       WHEN regexp_full_match(file_path, '.*menu_items_expanded[.]csv') THEN 'raw_menu_items'
+       WHEN regexp_full_match(file_path, '.*restaurant_locations_expanded[.]csv') THEN 'raw_restaurants' END AS table_name
+FROM landed_files"""
+
+VALIDATION_SUITE_SQL = _FACT + """SELECT 'raw_count_RAW_CUSTOMERS' AS check_name, count(*) AS value FROM raw_customers
+UNION ALL SELECT 'raw_count_RAW_RESTAURANTS', count(*) FROM raw_restaurants
+UNION ALL SELECT 'raw_count_RAW_MENU_ITEMS', count(*) FROM raw_menu_items
+UNION ALL SELECT 'raw_count_RAW_ORDERS', count(*) FROM raw_orders
+UNION ALL SELECT 'raw_duplicate_pairs', count(*) FROM (SELECT order_id, order_line_id FROM raw_orders GROUP BY ALL HAVING count(*) > 1)
+UNION ALL SELECT 'fact_duplicate_pairs', count(*) FROM (SELECT order_id, order_line_id FROM fact_orders GROUP BY ALL HAVING count(*) > 1)
+UNION ALL SELECT 'null_order_id', count(*) FILTER (WHERE order_id IS NULL) FROM raw_orders
+UNION ALL SELECT 'null_order_line_id', count(*) FILTER (WHERE order_line_id IS NULL) FROM raw_orders
+UNION ALL SELECT 'null_customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM raw_orders
+UNION ALL SELECT 'null_menu_item_id', count(*) FILTER (WHERE menu_item_id IS NULL) FROM raw_orders
+UNION ALL SELECT 'null_restaurant_id', count(*) FILTER (WHERE restaurant_id IS NULL) FROM raw_orders
+UNION ALL SELECT 'null_order_date', count(*) FILTER (WHERE order_date IS NULL) FROM raw_orders
+UNION ALL SELECT 'raw_source_files', count(DISTINCT source_file_name) FROM raw_orders
+UNION ALL SELECT 'fact_count', count(*) FROM fact_orders
+UNION ALL SELECT 'missing_keys', count(*) FILTER (WHERE date_key IS NULL OR customer_key IS NULL OR restaurant_key IS NULL
+  OR menu_item_key IS NULL) FROM fact_orders"""
+
+# The stored build returns the fact; the history runs over the default
+# cutoffs end in the history of all runs.
+WAREHOUSE_BUILD_SQL = FACT_ORDERS_SQL
