@@ -1,11 +1,9 @@
 """Dashboard reports over the lines that pass each filter request.
 
-Every function takes ``x``: rows carrying ``request_id`` and the dashboard
-line columns it needs (``full_date``, ``restaurant_name``, ``region``,
-``item_name``, ``cuisine``, ``loyalty_tier``, ``order_channel``,
-``order_id``, ``qty`` and the three amounts). ``x`` may hold single lines or
-lines pre-summed per order and attribute combination; every measure is a sum
-or a distinct order count, so both give the same result.
+Every report takes ``m``, a source of per-request measures by group (see
+:mod:`ordermart.operators.request_measures`): ``m.grouped(keys)`` returns
+``request_id``, the keys, the summed ``net_amount``, ``gross_amount``,
+``discount_amount`` and ``qty``, and the distinct ``orders``.
 
 Group-bys drop groups with a NULL key, sums skip NULLs and show 0 when
 nothing is left. Money is summed exactly as decimals and converted to double
@@ -23,17 +21,16 @@ from pyspark.sql import functions as F
 from ordermart.functions.display import money, whole_number
 
 
-def _rev() -> F.Column:
-    return F.coalesce(F.sum("net_amount"), F.lit(0)).cast("double")
+def _revenue(col: str = "net_amount") -> F.Column:
+    return F.coalesce(F.col(col), F.lit(0)).cast("double")
 
 
-def _orders() -> F.Column:
-    return F.count_distinct("order_id").alias("orders")
+def _exact(col: str = "net_amount") -> F.Column:
+    return F.coalesce(F.col(col), F.lit(0))
 
 
-def _grouped(x: DataFrame, keys: list[str], *aggs: F.Column) -> DataFrame:
-    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    return x.where(present).groupBy("request_id", *keys).agg(*aggs)
+def _present(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
 
 
 def _rank(df: DataFrame, order: list[F.Column], name: str = "position") -> DataFrame:
@@ -41,26 +38,20 @@ def _rank(df: DataFrame, order: list[F.Column], name: str = "position") -> DataF
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
-def kpis(x: DataFrame, requests: DataFrame) -> DataFrame:
+def kpis(m, requests: DataFrame) -> DataFrame:
     """One row of headline figures per request, zeros when nothing matched."""
-    agg = x.groupBy("request_id").agg(
-        F.sum("net_amount").alias("_net"),
-        F.sum("gross_amount").alias("_gross"),
-        F.count_distinct("order_id").alias("_orders"),
-        F.sum("qty").alias("_qty"),
-        F.sum("discount_amount").alias("_disc"),
-    )
+    agg = m.grouped([])
     j = requests.select("request_id").join(agg, "request_id", "left")
-    net = F.coalesce(F.col("_net"), F.lit(0)).cast("double")
-    orders = F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint")
+    net = _revenue()
+    orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
     return j.select(
         "request_id",
         net.alias("net_revenue"),
-        F.coalesce(F.col("_gross"), F.lit(0)).cast("double").alias("gross_revenue"),
+        _revenue("gross_amount").alias("gross_revenue"),
         orders.alias("total_orders"),
-        F.coalesce(F.col("_qty"), F.lit(0)).cast("bigint").alias("total_qty"),
+        F.coalesce(F.col("qty"), F.lit(0)).cast("bigint").alias("total_qty"),
         F.when(orders > 0, net / orders).otherwise(F.lit(0.0)).alias("avg_order_value"),
-        F.coalesce(F.col("_disc"), F.lit(0)).cast("double").alias("discount_amount"),
+        _revenue("discount_amount").alias("discount_amount"),
     )
 
 
@@ -84,8 +75,9 @@ def formatted_kpis(k: DataFrame) -> DataFrame:
     )
 
 
-def revenue_trend(x: DataFrame) -> DataFrame:
-    g = _grouped(x, ["full_date"], _rev().alias("revenue"), _orders())
+def revenue_trend(m) -> DataFrame:
+    g = _present(m.grouped(["full_date"]), ["full_date"])
+    g = g.select("request_id", "full_date", _revenue().alias("revenue"), "orders")
     return _rank(g, [F.col("full_date")])
 
 
@@ -94,24 +86,23 @@ def _share(g: DataFrame) -> DataFrame:
     return g.withColumn("share", F.when(total != 0, F.lit(100.0) * F.col("revenue") / total))
 
 
-def cuisine_mix(x: DataFrame) -> DataFrame:
-    g = _grouped(x, ["cuisine"], _rev().alias("revenue"), F.sum("net_amount").alias("_exact"))
-    g = _share(g)
-    return _rank(g, [F.col("_exact").desc_nulls_last(), F.col("cuisine")]).select(
-        "request_id", "cuisine", "revenue", "share", "position"
-    )
+def cuisine_mix(m) -> DataFrame:
+    g = _present(m.grouped(["cuisine"]), ["cuisine"])
+    g = _share(g.select("request_id", "cuisine", _revenue().alias("revenue"), _exact().alias("_exact")))
+    return _rank(g, [F.col("_exact").desc(), F.col("cuisine")]).select("request_id", "cuisine", "revenue", "share", "position")
 
 
-def channel_revenue(x: DataFrame) -> DataFrame:
-    g = _grouped(x, ["order_channel"], _rev().alias("revenue"), _orders(), F.sum("net_amount").alias("_exact"))
-    return _rank(g, [F.coalesce(F.col("_exact"), F.lit(0)), F.col("order_channel")]).drop("_exact")
+def channel_revenue(m) -> DataFrame:
+    g = _present(m.grouped(["order_channel"]), ["order_channel"])
+    g = g.select("request_id", "order_channel", _revenue().alias("revenue"), "orders", _exact().alias("_exact"))
+    return _rank(g, [F.col("_exact"), F.col("order_channel")]).drop("_exact")
 
 
-def top_menu_items(x: DataFrame, k: DataFrame, n: int = 5) -> DataFrame:
-    g = _grouped(
-        x, ["item_name", "cuisine"], _rev().alias("revenue"),
-        F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("qty"), _orders(),
-        F.coalesce(F.sum("net_amount"), F.lit(0)).alias("_exact"),
+def top_menu_items(m, k: DataFrame, n: int = 5) -> DataFrame:
+    keys = ["item_name", "cuisine"]
+    g = _present(m.grouped(keys), keys).select(
+        "request_id", *keys, _revenue().alias("revenue"), F.coalesce(F.col("qty"), F.lit(0)).cast("bigint").alias("qty"),
+        "orders", _exact().alias("_exact"),
     )
     ranked = _rank(g, [F.col("_exact").desc(), F.col("item_name"), F.col("cuisine")]).where(F.col("position") <= n)
     head = k.select("request_id", F.col("net_revenue").alias("_kpi"))
@@ -122,41 +113,41 @@ def top_menu_items(x: DataFrame, k: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def top_restaurants(x: DataFrame, n: int = 6) -> DataFrame:
-    g = _grouped(
-        x, ["restaurant_name", "region"], _rev().alias("revenue"), _orders(),
-        F.coalesce(F.sum("net_amount"), F.lit(0)).alias("_exact"),
-    )
+def top_restaurants(m, n: int = 6) -> DataFrame:
+    keys = ["restaurant_name", "region"]
+    g = _present(m.grouped(keys), keys).select("request_id", *keys, _revenue().alias("revenue"), "orders", _exact().alias("_exact"))
     ranked = _rank(g, [F.col("_exact").desc(), F.col("restaurant_name"), F.col("region")])
     return ranked.where(F.col("position") <= n).drop("_exact")
 
 
-def region_comparison(x: DataFrame) -> DataFrame:
-    g = _grouped(x, ["region"], _rev().alias("revenue"), _orders(), F.coalesce(F.sum("net_amount"), F.lit(0)).alias("_exact"))
+def region_comparison(m) -> DataFrame:
+    g = _present(m.grouped(["region"]), ["region"]).select(
+        "request_id", "region", _revenue().alias("revenue"), "orders", _exact().alias("_exact")
+    )
     return _rank(g, [F.col("_exact").desc(), F.col("region")]).drop("_exact")
 
 
-def peak_days(x: DataFrame) -> DataFrame:
-    y = x.withColumn("day_of_week", F.date_format("full_date", "EEEE")).withColumn(
-        "weekday_number", (F.dayofweek("full_date") + 5) % 7 + 1
-    )
-    g = _grouped(y, ["day_of_week", "weekday_number"], _rev().alias("revenue"), _orders())
-    return g.select("request_id", "day_of_week", F.col("weekday_number").cast("int"), "revenue", "orders")
+def peak_days(m) -> DataFrame:
+    keys = ["day_of_week", "weekday_number"]
+    g = _present(m.grouped(keys), keys)
+    return g.select("request_id", "day_of_week", F.col("weekday_number").cast("int"), _revenue().alias("revenue"), "orders")
 
 
-def loyalty_analysis(x: DataFrame) -> DataFrame:
-    g = _share(_grouped(x, ["loyalty_tier"], _rev().alias("revenue"), _orders()))
+def loyalty_analysis(m) -> DataFrame:
+    g = _present(m.grouped(["loyalty_tier"]), ["loyalty_tier"])
+    g = _share(g.select("request_id", "loyalty_tier", _revenue().alias("revenue"), "orders"))
     return _rank(g, [F.col("loyalty_tier")]).select("request_id", "loyalty_tier", "revenue", "orders", "share", "position")
 
 
 EXPLORER_KEY = ["full_date", "restaurant_name", "item_name", "loyalty_tier", "region", "cuisine"]
 
 
-def data_explorer(x: DataFrame, n: int = 7) -> DataFrame:
-    g = _grouped(
-        x, EXPLORER_KEY, _rev().alias("revenue"), _orders(),
-        F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("quantity"),
-        F.coalesce(F.sum("net_amount"), F.lit(0)).alias("_exact"),
+def data_explorer(m, n: int = 7) -> DataFrame:
+    order = [_exact().desc(), *[F.col(c) for c in EXPLORER_KEY]]
+    g = _present(m.top_by_day(EXPLORER_KEY, n, order), EXPLORER_KEY)
+    g = g.select(
+        "request_id", *EXPLORER_KEY, "orders", F.coalesce(F.col("qty"), F.lit(0)).cast("bigint").alias("quantity"),
+        _revenue().alias("revenue"), _exact().alias("_exact"),
     )
     ranked = _rank(g, [F.col("_exact").desc(), *[F.col(c) for c in EXPLORER_KEY]])
     return ranked.where(F.col("position") <= n).select(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import filters, reports
+from ordermart.operators.request_measures import CellMeasures, PairMeasures
 from ordermart.operators.dashboard import FACETS, date_bounds, order_lines_wide
 from ordermart.plans.warehouse import Warehouse
 from ordermart.session import checkpoint_root, run_folder
@@ -70,51 +71,56 @@ class Dashboard:
         return filters.match_requests(self.resolved, self.wide)
 
     @cached_property
-    def x(self) -> DataFrame:
-        """Matched (request, cell) pairs, shared by every report."""
-        return filters.match_requests(self.resolved, line_cells(self.wide))
-
-    def materialize_x(self) -> None:
-        folder = run_folder(self.spark, "dashboard-matches")
-        self.x.write.parquet(folder)
-        self.__dict__["x"] = self.spark.read.parquet(folder)
+    def measures(self):
+        """Per-request measures from cells; the keyed lines are written once and shared."""
+        m = CellMeasures(self.wide, self.resolved)
+        folder = run_folder(self.spark, "dashboard-cells")
+        m.lines.write.parquet(f"{folder}/lines")
+        m.lines = self.spark.read.parquet(f"{folder}/lines")
+        m.multi_lines.write.parquet(f"{folder}/multi")
+        m.multi_lines = self.spark.read.parquet(f"{folder}/multi")
+        return m
+
+    def pair_measures(self) -> PairMeasures:
+        """Measures from explicit (request, line) pairs: the brute-force reference."""
+        return PairMeasures(filters.match_requests(self.resolved, line_cells(self.wide)))
 
     def date_bounds(self) -> DataFrame:
         return date_bounds(self.wide)
 
     @cached_property
     def kpis(self) -> DataFrame:
-        return reports.kpis(self.x, self.requests)
+        return reports.kpis(self.measures, self.requests)
 
     def formatted_kpis(self) -> DataFrame:
         return reports.formatted_kpis(self.kpis)
 
     def revenue_trend(self) -> DataFrame:
-        return reports.revenue_trend(self.x)
+        return reports.revenue_trend(self.measures)
 
     def cuisine_mix(self) -> DataFrame:
-        return reports.cuisine_mix(self.x)
+        return reports.cuisine_mix(self.measures)
 
     def channel_revenue(self) -> DataFrame:
-        return reports.channel_revenue(self.x)
+        return reports.channel_revenue(self.measures)
 
     def top_menu_items(self) -> DataFrame:
-        return reports.top_menu_items(self.x, self.kpis)
+        return reports.top_menu_items(self.measures, self.kpis)
 
     def top_restaurants(self) -> DataFrame:
-        return reports.top_restaurants(self.x)
+        return reports.top_restaurants(self.measures)
 
     def region_comparison(self) -> DataFrame:
-        return reports.region_comparison(self.x)
+        return reports.region_comparison(self.measures)
 
     def peak_days(self) -> DataFrame:
-        return reports.peak_days(self.x)
+        return reports.peak_days(self.measures)
 
     def loyalty_analysis(self) -> DataFrame:
-        return reports.loyalty_analysis(self.x)
+        return reports.loyalty_analysis(self.measures)
 
     def data_explorer(self) -> DataFrame:
-        return reports.data_explorer(self.x)
+        return reports.data_explorer(self.measures)
 
     def explorer_rows(self) -> DataFrame:
         return reports.explorer_export_rows(self.data_explorer())

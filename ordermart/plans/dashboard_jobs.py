@@ -105,7 +105,6 @@ def dashboard_report(spark: SparkSession, tables_dir: str, out_folder: str | Non
     resolved selection with the headline figures, one row per request.
     """
     d = _dashboard(spark, tables_dir)
-    d.materialize_x()
     folder = out_folder or run_folder(spark, "dashboard-report")
     for name, df in d.breakdowns().items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")

@@ -48,7 +48,6 @@ def dashboards(spark):
     for tables in _folders():
         wh = Warehouse.from_landed(spark, tables)
         out[tables] = Dashboard.build(spark, wh, read_table(spark, tables, "filter_requests"))
-        out[tables].materialize_x()
     return out
 
 
