@@ -90,7 +90,8 @@ class Dashboard:
 
     @cached_property
     def kpis(self) -> DataFrame:
-        return reports.kpis(self.measures, self.requests)
+        """Headline figures, one row per request; checkpointed because several reports use them."""
+        return reports.kpis(self.measures, self.requests).checkpoint()
 
     def formatted_kpis(self) -> DataFrame:
         return reports.formatted_kpis(self.kpis)
