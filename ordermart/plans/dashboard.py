@@ -57,7 +57,10 @@ class Dashboard:
 
     @cached_property
     def index(self) -> DataFrame:
-        return filters.facet_index(self.wide)
+        """The facet index, written once: filter resolution and options each read it five times."""
+        folder = run_folder(self.spark, "dashboard-facet-index")
+        filters.facet_index(self.wide).write.parquet(folder)
+        return self.spark.read.parquet(folder)
 
     @cached_property
     def resolved(self) -> DataFrame:

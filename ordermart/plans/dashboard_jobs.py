@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators import reports
 from ordermart.operators.dashboard import FACETS
 from ordermart.plans.dashboard import Dashboard, wide_from_warehouse
 from ordermart.plans.warehouse import Warehouse
@@ -108,7 +109,8 @@ def dashboard_report(spark: SparkSession, tables_dir: str, out_folder: str | Non
     folder = out_folder or run_folder(spark, "dashboard-report")
     for name, df in d.breakdowns().items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    write_explorer_csv(d.explorer_rows(), d.requests, f"{folder}/explorer_csv").collect()
+    explorer = spark.read.parquet(f"{folder}/data_explorer")
+    write_explorer_csv(reports.explorer_export_rows(explorer), d.requests, f"{folder}/explorer_csv").collect()
     summary = d.summary()
     summary.write.mode("overwrite").parquet(f"{folder}/summary")
     return spark.read.parquet(f"{folder}/summary").select(

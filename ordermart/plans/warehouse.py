@@ -118,3 +118,28 @@ class Warehouse:
             "cuisine_performance": self.cuisine_performance(),
             "channel_performance": self.channel_performance(),
         }
+
+
+def register_views(wh: Warehouse) -> list[str]:
+    """Register staging, dimensions, fact and semantic views as temporary SQL views.
+
+    After this, ``spark.sql("SELECT * FROM revenue_daily")`` and joins over
+    the star work in SQL. Views are lazy; nothing is computed here.
+    """
+    named = {
+        "stg_customers": wh.stg_customers,
+        "stg_restaurants": wh.stg_restaurants,
+        "stg_menu_items": wh.stg_menu_items,
+        "stg_orders": wh.stg_orders,
+        "snap_customers": wh.snap_customers,
+        "snap_menu_items": wh.snap_menu_items,
+        "dim_customer": wh.dim_customer,
+        "dim_menu_item": wh.dim_menu_item,
+        "dim_restaurant": wh.dim_restaurant,
+        "dim_date": wh.dim_date,
+        "fact_orders": wh.fact_orders,
+        **wh.views(),
+    }
+    for name, df in named.items():
+        df.createOrReplaceTempView(name)
+    return list(named)
