@@ -87,7 +87,7 @@ def _share(g: DataFrame) -> DataFrame:
 
 
 def cuisine_mix(m) -> DataFrame:
-    g = _present(m.grouped(["cuisine"]), ["cuisine"])
+    g = _present(m.grouped(["cuisine"], orders=False), ["cuisine"])
     g = _share(g.select("request_id", "cuisine", _revenue().alias("revenue"), _exact().alias("_exact")))
     return _rank(g, [F.col("_exact").desc(), F.col("cuisine")]).select("request_id", "cuisine", "revenue", "share", "position")
 

@@ -34,6 +34,11 @@ from ordermart.operators.filters import BIT
 SUMS = ("net_amount", "gross_amount", "discount_amount", "qty")
 KCOLS = [f"k_{f}" for f in FACETS]
 
+# Attributes that usually take one value per order. Groups keyed only by
+# these are counted from lines pre-summed per order, day and attribute
+# values: fewer rows, and still exact when an order's lines differ.
+ORDER_LEVEL = ("full_date", "month", "restaurant_name", "region", "loyalty_tier", "order_channel", "day_of_week", "weekday_number")
+
 
 def with_weekday(df: DataFrame) -> DataFrame:
     """Add the weekday name and number (Monday = 1) of ``full_date``."""
@@ -56,7 +61,7 @@ class PairMeasures:
     def __init__(self, x: DataFrame):
         self.x = with_weekday(x)
 
-    def grouped(self, keys: list[str]) -> DataFrame:
+    def grouped(self, keys: list[str], orders: bool = True) -> DataFrame:
         return self.x.groupBy("request_id", *keys).agg(*_sum_aggs(), F.count_distinct("order_id").alias("orders"))
 
     def top_by_day(self, keys: list[str], n: int, order: list[Column]) -> DataFrame:
@@ -111,12 +116,25 @@ class CellMeasures:
         self.multi_lines = self.lines.join(multi, mcond, "left_semi")
         self.spark = spark
 
-    def _cells(self, keys: list[str]) -> DataFrame:
-        day = self.lines.groupBy("mask", *KCOLS, F.col("full_date").alias("period"), *keys).agg(
-            *_sum_aggs(), F.count_distinct("order_id").alias("orders")
+    @property
+    def order_lines(self) -> DataFrame:
+        """Keyed lines summed per selection, order, day and order-level attributes."""
+        return self.lines.groupBy("mask", *KCOLS, "order_id", *ORDER_LEVEL).agg(*_sum_aggs())
+
+    def _source(self, keys: list[str]) -> DataFrame:
+        if set(keys) <= set(ORDER_LEVEL):
+            cached = getattr(self, "_order_lines", None)
+            return cached if cached is not None else self.order_lines
+        return self.lines
+
+    def _cells(self, keys: list[str], orders: bool = True) -> DataFrame:
+        src = self._source(keys)
+        count = [F.count_distinct("order_id").alias("orders")] if orders else [F.lit(0).cast("bigint").alias("orders")]
+        day = src.groupBy("mask", *KCOLS, F.col("full_date").alias("period"), *keys).agg(
+            *_sum_aggs(), *count
         ).withColumn("kind", F.lit("D"))
-        month = self.lines.groupBy("mask", *KCOLS, F.col("month").alias("period"), *keys).agg(
-            *_sum_aggs(), F.count_distinct("order_id").alias("orders")
+        month = src.groupBy("mask", *KCOLS, F.col("month").alias("period"), *keys).agg(
+            *_sum_aggs(), *count
         ).withColumn("kind", F.lit("M"))
         return day.unionByName(month)
 
@@ -130,8 +148,9 @@ class CellMeasures:
         per_order = j.groupBy("request_id", *keys, "order_id").agg(F.count_distinct(period).alias("_periods"))
         return per_order.groupBy("request_id", *keys).agg(F.sum(F.col("_periods") - 1).alias("_excess"))
 
-    def grouped(self, keys: list[str]) -> DataFrame:
-        cells = self._cells(keys)
+    def grouped(self, keys: list[str], orders: bool = True) -> DataFrame:
+        """Per request and group: summed measures and distinct orders (0 when ``orders`` is off)."""
+        cells = self._cells(keys, orders)
         p = self.periods
         cond = _all(
             [p["mask"] == cells["mask"], p["kind"] == cells["kind"], p["period"] == cells["period"]]
@@ -139,6 +158,8 @@ class CellMeasures:
         )
         j = p.join(cells, cond).select("request_id", *[cells[k].alias(k) for k in keys], *SUMS, "orders")
         agg = j.groupBy("request_id", *keys).agg(*_sum_aggs(), F.sum("orders").alias("_cell_orders"))
+        if not orders:
+            return agg.select("request_id", *keys, *SUMS, F.col("_cell_orders").cast("bigint").alias("orders"))
         excess = self._excess(keys)
         ecols = ["request_id", *keys]
         econd = _all([agg[c].eqNullSafe(excess[c]) for c in ecols])

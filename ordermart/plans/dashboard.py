@@ -82,6 +82,8 @@ class Dashboard:
         m.lines = self.spark.read.parquet(f"{folder}/lines")
         m.multi_lines.write.parquet(f"{folder}/multi")
         m.multi_lines = self.spark.read.parquet(f"{folder}/multi")
+        m.order_lines.write.parquet(f"{folder}/order_lines")
+        m._order_lines = self.spark.read.parquet(f"{folder}/order_lines")
         return m
 
     def pair_measures(self) -> PairMeasures:

@@ -92,7 +92,8 @@ def test_dashboard_figures(spark, wh):
     assert wide.count() == 4
     req = spark.createDataFrame(
         [(1, None, None, None, None, None, None, None), (2, D(2024, 1, 20), None, None, None, None, None, None),
-         (3, None, None, "South", "Curry Leaf - Pune", "indian", "GOLD", None)],
+         (3, None, None, "South", "Curry Leaf - Pune", None, "GOLD", None),
+         (4, None, None, None, "Curry Leaf - Pune", "indian", None, None)],
         "request_id bigint, date_from date, date_to date, region string, restaurant_name string, cuisine string, "
         "loyalty_tier string, order_channel string",
     )
@@ -109,7 +110,8 @@ def test_dashboard_figures(spark, wh):
     trend = {r.full_date: r.revenue for r in d.revenue_trend().where("request_id = 1").collect()}
     assert trend[D(2024, 1, 12)] == 0.0
     resolved = {r.request_id: r for r in d.resolved.collect()}
-    # The region conflicts with the restaurant and is reset; wrong-case values match nothing.
-    assert (resolved[3].region, resolved[3].restaurant_name, resolved[3].cuisine, resolved[3].loyalty_tier) == (
-        None, "Curry Leaf - Pune", None, "GOLD")
+    # The region conflicts with the restaurant and is reset; the restaurant stays.
+    assert (resolved[3].region, resolved[3].restaurant_name, resolved[3].loyalty_tier) == (None, "Curry Leaf - Pune", "GOLD")
+    # A wrong-case cuisine matches nothing, so the restaurant checked against it is reset too.
+    assert (resolved[4].restaurant_name, resolved[4].cuisine) == (None, None)
     assert d.revenue_trend().where("request_id = 2").isEmpty()
