@@ -8,13 +8,14 @@ Two implementations give identical results:
   and the reference in tests, but its work grows with the matched pairs.
 * :class:`CellMeasures` never forms the pairs. Lines are keyed by each
   requested selection they pass (facet mask and values), then summed into
-  *cells* per selection, period and group, with the distinct orders of the
-  cell. A request's date range is cut into whole calendar months plus edge
-  days; its answer is the sum of the cells of those periods, found by
-  equi-joins. Sums are exact. Distinct orders are exact too: an order is
-  counted once per period it appears in, so orders whose lines fall on
-  several periods of one request are found (they are rare) and the excess
-  is subtracted.
+  *day cells* per selection, day and group, with the distinct orders of the
+  cell. Running totals along the calendar turn any date range into two
+  lookups (total at the last day minus total before the first), done with
+  an as-of window over the cells and the requests' probes, so the work per
+  request grows with its groups, not with its days or lines. Sums are
+  exact. Distinct orders are exact too: an order is counted once per day it
+  appears in, so orders whose lines fall on several days of one request are
+  found (they are rare) and the excess is subtracted.
 
 For groups that contain the date, each group lies in one day, so a
 request's top k can only come from each day's top k: :meth:`top_by_day`
@@ -73,7 +74,7 @@ def _mask(cols: dict[str, Column]) -> Column:
 
 
 class CellMeasures:
-    """Measures from cells keyed by selection, period and group."""
+    """Measures from day cells keyed by selection and group, read through running totals."""
 
     def __init__(self, lines: DataFrame, resolved: DataFrame):
         spark = lines.sparkSession
@@ -94,14 +95,7 @@ class CellMeasures:
         )
         cond = _all([keyed["mask"] == selections["mask"]] + [keyed[k].eqNullSafe(selections[k]) for k in KCOLS])
         self.lines = keyed.join(selections, cond, "left_semi")
-        days = self.requests.withColumn("day", F.explode(F.sequence("date_from", "date_to")))
-        whole = (F.trunc("day", "month") >= F.col("date_from")) & (F.last_day("day") <= F.col("date_to"))
-        self.days = days
-        self.periods = days.select(
-            "request_id", "mask", *KCOLS,
-            F.when(whole, F.lit("M")).otherwise(F.lit("D")).alias("kind"),
-            F.when(whole, F.trunc("day", "month")).otherwise(F.col("day")).alias("period"),
-        ).distinct()
+        self.days = self.requests.withColumn("day", F.explode(F.sequence("date_from", "date_to")))
         multi = (
             self.lines.where(F.col("order_id").isNotNull())
             .groupBy("mask", *KCOLS, "order_id")
@@ -115,6 +109,7 @@ class CellMeasures:
         )
         self.multi_lines = self.lines.join(multi, mcond, "left_semi")
         self.spark = spark
+        self._sum_types = {c: lines.schema[c].dataType.simpleString() for c in SUMS}
 
     @property
     def order_lines(self) -> DataFrame:
@@ -127,47 +122,90 @@ class CellMeasures:
             return cached if cached is not None else self.order_lines
         return self.lines
 
-    def _cells(self, keys: list[str], orders: bool = True) -> DataFrame:
-        src = self._source(keys)
-        count = [F.count_distinct("order_id").alias("orders")] if orders else [F.lit(0).cast("bigint").alias("orders")]
-        day = src.groupBy("mask", *KCOLS, F.col("full_date").alias("period"), *keys).agg(
-            *_sum_aggs(), *count
-        ).withColumn("kind", F.lit("D"))
-        month = src.groupBy("mask", *KCOLS, F.col("month").alias("period"), *keys).agg(
-            *_sum_aggs(), *count
-        ).withColumn("kind", F.lit("M"))
-        return day.unionByName(month)
-
     def _excess(self, keys: list[str]) -> DataFrame:
-        """Orders counted in more than one period of a request: the extra counts per group."""
+        """Orders counted on more than one day of a request: the extra counts per group."""
+        wanted = list(keys)
         req = self.requests.select("request_id", "date_from", "date_to", *[F.col(c).alias(f"_r{c}") for c in ["mask", *KCOLS]])
         cond = _all([F.col("mask") == F.col("_rmask")] + [F.col(k).eqNullSafe(F.col(f"_r{k}")) for k in KCOLS])
         j = self.multi_lines.join(req, cond).where(F.col("full_date").between(F.col("date_from"), F.col("date_to")))
-        whole = (F.col("month") >= F.col("date_from")) & (F.last_day("full_date") <= F.col("date_to"))
-        period = F.when(whole, F.col("month")).otherwise(F.col("full_date"))
-        per_order = j.groupBy("request_id", *keys, "order_id").agg(F.count_distinct(period).alias("_periods"))
-        return per_order.groupBy("request_id", *keys).agg(F.sum(F.col("_periods") - 1).alias("_excess"))
+        keys = ["full_date" if k == "_key_date" else k for k in keys]
+        per_order = j.groupBy("request_id", *keys, "order_id").agg(F.count_distinct("full_date").alias("_days"))
+        per_order = per_order.withColumnRenamed("full_date", "_key_date") if "_key_date" in wanted else per_order
+        keys = list(wanted)
+        return per_order.groupBy("request_id", *keys).agg(F.sum(F.col("_days") - 1).alias("_excess"))
 
     def grouped(self, keys: list[str], orders: bool = True) -> DataFrame:
-        """Per request and group: summed measures and distinct orders (0 when ``orders`` is off)."""
-        cells = self._cells(keys, orders)
-        p = self.periods
-        cond = _all(
-            [p["mask"] == cells["mask"], p["kind"] == cells["kind"], p["period"] == cells["period"]]
-            + [p[k].eqNullSafe(cells[k]) for k in KCOLS]
+        """Per request and group: summed measures and distinct orders (0 when ``orders`` is off).
+
+        Day cells are accumulated along the calendar per selection and group;
+        a request's value is the running total at its last day minus the one
+        before its first day, read with an as-of lookup: the request's two
+        probes are sorted into the cells' series and take the latest total at
+        or before them. Orders on several days of the range are counted once
+        per day by the running totals; that excess is subtracted.
+        """
+        src = self._source(keys)
+        if "full_date" in keys:
+            # The day as a group key gets its own column; full_date orders the totals.
+            inner = ["_key_date" if k == "full_date" else k for k in keys]
+            out = self.grouped_keys(src.withColumn("_key_date", F.col("full_date")), inner, orders)
+            return out.withColumnRenamed("_key_date", "full_date")
+        return self.grouped_keys(src, keys, orders)
+
+    def grouped_keys(self, src: DataFrame, keys: list[str], orders: bool) -> DataFrame:
+        group = ["mask", *KCOLS, *keys]
+        count = [F.count_distinct("order_id").alias("orders")] if orders else [F.lit(0).cast("bigint").alias("orders")]
+        cells = src.groupBy(*group, "full_date").agg(
+            *_sum_aggs(), *[F.count(c).alias(f"_n_{c}") for c in SUMS], F.count(F.lit(1)).alias("_lines"), *count
+        )
+        totals = [*SUMS, *[f"_n_{c}" for c in SUMS], "_lines", "orders"]
+        running = Window.partitionBy(*group).orderBy("full_date").rowsBetween(Window.unboundedPreceding, 0)
+        series = cells.select(
+            *group, "full_date", F.lit(0).alias("_probe"), F.lit(None).cast("bigint").alias("request_id"),
+            F.lit(None).cast("string").alias("_end"),
+            *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(running).alias(c) for c in totals],
+        )
+        req = self.requests
+        groups = cells.select(*group).distinct()
+        gcond = _all([req["mask"] == groups["mask"]] + [req[k].eqNullSafe(groups[k]) for k in KCOLS])
+        pairs = req.join(groups, gcond).select(
+            "request_id", "date_from", "date_to", *[groups[c].alias(c) for c in group]
+        )
+        probes = pairs.select(
+            *group, "request_id", F.explode(F.array(
+                F.struct(F.col("date_to").alias("d"), F.lit("hi").alias("e")),
+                F.struct(F.date_sub("date_from", 1).alias("d"), F.lit("lo").alias("e")),
+            )).alias("_p"),
+        ).select(
+            *group, F.col("_p.d").alias("full_date"), F.lit(1).alias("_probe"), "request_id", F.col("_p.e").alias("_end"),
+            *[F.lit(None).cast(series.schema[c].dataType).alias(c) for c in totals],
+        )
+        asof = Window.partitionBy(*group).orderBy("full_date", "_probe").rowsBetween(Window.unboundedPreceding, 0)
+        looked = series.unionByName(probes, allowMissingColumns=False).select(
+            *group, "_probe", "request_id", "_end",
+            *[F.coalesce(F.last(c, ignorenulls=True).over(asof), F.lit(0)).alias(c) for c in totals],
+        ).where(F.col("_probe") == 1)
+        hi = F.col("_end") == "hi"
+        agg = looked.groupBy("request_id", *group).agg(
+            *[F.sum(F.when(hi, F.col(c)).otherwise(-F.col(c))).alias(c) for c in totals]
+        ).where(F.col("_lines") > 0)
+        measured = agg.select(
+            "request_id", *keys,
+            *[F.when(F.col(f"_n_{c}") > 0, F.col(c)).alias(c) for c in SUMS],
+            F.col("orders").alias("_cell_orders"),
+        )
+        measured = measured.select(
+            "request_id", *keys, *[F.col(c).cast(self._sum_types[c]).alias(c) for c in SUMS], "_cell_orders"
         )
-        j = p.join(cells, cond).select("request_id", *[cells[k].alias(k) for k in keys], *SUMS, "orders")
-        agg = j.groupBy("request_id", *keys).agg(*_sum_aggs(), F.sum("orders").alias("_cell_orders"))
         if not orders:
-            return agg.select("request_id", *keys, *SUMS, F.col("_cell_orders").cast("bigint").alias("orders"))
+            return measured.select("request_id", *keys, *SUMS, F.col("_cell_orders").cast("bigint").alias("orders"))
         excess = self._excess(keys)
         ecols = ["request_id", *keys]
-        econd = _all([agg[c].eqNullSafe(excess[c]) for c in ecols])
-        out = agg.join(excess, econd, "left").select(
-            *[agg[c] for c in ecols], *SUMS,
-            (agg["_cell_orders"] - F.coalesce(excess["_excess"], F.lit(0))).cast("bigint").alias("orders"),
+        econd = _all([measured[c].eqNullSafe(excess[c]) for c in ecols])
+        return measured.join(excess, econd, "left").select(
+            *[measured[c] for c in ecols], *SUMS,
+            (measured["_cell_orders"] - F.coalesce(excess["_excess"], F.lit(0))).cast("bigint").alias("orders"),
         )
-        return out
 
     def top_by_day(self, keys: list[str], n: int, order: list[Column]) -> DataFrame:
         """Groups containing ``full_date``: only each selection-day's top ``n`` can reach a request's top ``n``."""
