@@ -5,7 +5,7 @@ measures and the number of distinct orders over the lines that pass r.
 Two implementations give identical results:
 
 * :class:`PairMeasures` aggregates explicit (request, line) pairs: simple,
-  and the reference in tests, but its work grows with the matched pairs.
+  and the brute-force check in tests, but its work grows with the matched pairs.
 * :class:`CellMeasures` never forms the pairs. Lines are keyed by each
   requested selection they pass (facet mask and values), then summed into
   *day cells* per selection, day and group, with the distinct orders of the

@@ -76,7 +76,7 @@ class Dashboard:
     @cached_property
     def measures(self):
         """Per-request measures from cells; the keyed lines are written once and shared."""
-        m = CellMeasures(self.wide, self.resolved)
+        m = CellMeasures(line_cells(self.wide), self.resolved)
         folder = run_folder(self.spark, "dashboard-cells")
         m.lines.write.parquet(f"{folder}/lines")
         m.lines = self.spark.read.parquet(f"{folder}/lines")
@@ -87,7 +87,7 @@ class Dashboard:
         return m
 
     def pair_measures(self) -> PairMeasures:
-        """Measures from explicit (request, line) pairs: the brute-force reference."""
+        """Measures from explicit (request, line) pairs: the brute-force check."""
         return PairMeasures(filters.match_requests(self.resolved, line_cells(self.wide)))
 
     def date_bounds(self) -> DataFrame:

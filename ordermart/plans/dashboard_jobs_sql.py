@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard jobs in ``dashboard_jobs.py``.
+"""Check SQL (DuckDB dialect) for the dashboard jobs in ``dashboard_jobs.py``.
 
 An independent statement of the dashboard rules for testing, over views
 named like the project tables. Filter resolution is written as five

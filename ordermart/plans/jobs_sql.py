@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse jobs in ``jobs.py``.
+"""Check SQL (DuckDB dialect) for the warehouse jobs in ``jobs.py``.
 
 Each constant states in plain SQL what the matching job returns, over views
 named like the landed tables. They are an independent statement of the

@@ -1,4 +1,4 @@
-"""Dashboard reports equal their reference SQL on the smallest table set and the odd-rows set.
+"""Dashboard reports equal their check SQL on the smallest table set and the odd-rows set.
 
 One dashboard is built per table set and shared by every case.
 """

@@ -1,4 +1,4 @@
-"""Every warehouse job equals its reference SQL on the smallest table set and the odd-rows set."""
+"""Every warehouse job equals its check SQL on the smallest table set and the odd-rows set."""
 
 import os
 
