@@ -56,3 +56,19 @@ def ranked_sample(df: DataFrame, n: int, order: list, position: str = "position"
     from pyspark.sql import Window
 
     return top.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def late_lines(stg_orders: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per landed file: lines, lines landing more than ``late_after_days`` after their
+    order date, and the largest delay in days.
+
+    Late lines restate daily revenue that was already published, so this
+    shows which loads changed history. Lines without an order date are not
+    counted as late.
+    """
+    delay = F.datediff(F.to_date("load_ts"), F.col("order_date"))
+    return stg_orders.groupBy("source_file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(delay > late_after_days).alias("late_lines"),
+        F.max(delay).cast("int").alias("max_delay_days"),
+    )

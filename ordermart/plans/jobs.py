@@ -366,3 +366,8 @@ def validation_suite(spark: SparkSession, tables_dir: str, out_folder: str | Non
         df.write.mode("overwrite").parquet(f"{folder}/details/{name}")
     suite.write.mode("overwrite").parquet(f"{folder}/suite")
     return spark.read.parquet(f"{folder}/suite")
+
+
+def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed order file: lines, lines landing over a week after their order date, largest delay."""
+    return quality.late_lines(_wh(spark, tables_dir).stg_orders)

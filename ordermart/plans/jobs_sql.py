@@ -277,3 +277,8 @@ UNION ALL SELECT 'missing_keys', count(*) FILTER (WHERE date_key IS NULL OR cust
 # The stored build returns the fact; the history runs over the default
 # cutoffs end in the history of all runs.
 WAREHOUSE_BUILD_SQL = FACT_ORDERS_SQL
+
+LATE_ORDER_LINES_SQL = _STG + """SELECT source_file_name, count(*) AS lines,
+  count(*) FILTER (WHERE date_diff('day', order_date, CAST(load_ts AS DATE)) > 7) AS late_lines,
+  CAST(max(date_diff('day', order_date, CAST(load_ts AS DATE))) AS INTEGER) AS max_delay_days
+FROM stg_orders GROUP BY source_file_name"""

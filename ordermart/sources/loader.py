@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ordermart.schemas import ENTITIES, ENTITY_BY_TABLE, EntitySpec
-from ordermart.sources.csv_scan import CORRUPT, csv_reject_detection, is_reject, read_csv_text
+from ordermart.sources.csv_scan import csv_reject_detection, read_csv_text, tolerant_load
 from ordermart.sources.landing import route_files
 from ordermart.sources.store import list_dir, path_exists
 
@@ -126,18 +126,8 @@ def load_files(
     with csv_reject_detection(spark):
         text = read_csv_text(spark, landing_root, paths, spec)
         arrivals = pending.select(F.col("file_path").alias("source_file_name"), F.col("landed_at").cast("timestamp_ntz").alias("load_ts"))
-        good = (
-            text.where(~is_reject(F.col(CORRUPT)))
-            .select(*spec.typed_columns(), "source_file_name")
-            .join(F.broadcast(arrivals), "source_file_name", "left")
-            .select(*spec.field_names, "load_ts", "source_file_name")
-        )
-        # The parsed fields stay beside the raw record; Spark also refuses a
-        # query that reads nothing but the corrupt-record column.
-        bad = text.where(is_reject(F.col(CORRUPT))).select(
-            "source_file_name", F.col(CORRUPT).alias("record"), F.lit("unbalanced quote").alias("reason"),
-            *spec.field_names,
-        )
+        typed, bad = tolerant_load(text, spec)
+        good = typed.join(F.broadcast(arrivals), "source_file_name", "left").select(*spec.field_names, "load_ts", "source_file_name")
         return commit_load(spark, store, spec, paths, good, bad, load_time)
 
 

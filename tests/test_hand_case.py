@@ -115,3 +115,34 @@ def test_dashboard_figures(spark, wh):
     # A wrong-case cuisine matches nothing, so the restaurant checked against it is reset too.
     assert (resolved[4].restaurant_name, resolved[4].cuisine) == (None, None)
     assert d.revenue_trend().where("request_id = 2").isEmpty()
+
+
+def test_formatted_kpis_and_explorer_csv(spark, wh, scratch):
+    import os
+
+    from ordermart.sources.export import export_file_name, write_explorer_csv
+
+    wide = wide_from_warehouse(wh)
+    req = spark.createDataFrame(
+        [(1, None, None, None, None, None, None, None), (2, D(2024, 1, 20), None, None, None, None, None, None)],
+        "request_id bigint, date_from date, date_to date, region string, restaurant_name string, cuisine string, "
+        "loyalty_tier string, order_channel string",
+    )
+    d = Dashboard(spark, wide, req)
+    shown = {(r.request_id, r.kpi_order): (r.label, r.value) for r in d.formatted_kpis().collect()}
+    assert [shown[(1, i)] for i in range(1, 7)] == [
+        ("Net Revenue", "₹216.21"), ("Gross Revenue", "₹249.97"), ("Total Orders", "3"),
+        ("Total Quantity", "7"), ("AOV (Avg. Order Value)", "₹72.07"), ("Discount Amount", "₹13.76"),
+    ]
+    assert shown[(2, 1)] == ("Net Revenue", "₹0.00") and shown[(2, 3)] == ("Total Orders", "0")
+    rows = d.explorer_rows()
+    write_explorer_csv(rows, req, scratch).collect()
+    with open(os.path.join(scratch, export_file_name(1)), encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "Date,Restaurant,Item,Customer Tier,Region,Cuisine,Orders,Quantity,Revenue"
+    # Groups with a NULL key (the item without cuisine) are left out.
+    assert lines[1] == "2024-01-15,Curry Leaf - Pune,Dal,PLATINUM,North,Indian,1,2,₹90"
+    assert lines[3] == "2024-01-12,Curry Leaf - Pune,Dal,GOLD,North,Indian,1,1,₹0"
+    assert len(lines) == 4
+    with open(os.path.join(scratch, export_file_name(2)), encoding="utf-8") as fh:
+        assert fh.read().splitlines() == [lines[0]]

@@ -17,7 +17,7 @@ CASES = [
     ("raw_null_profile", False), ("rows_per_source_file", False), ("fact_row_count", False),
     ("duplicate_fact_lines", False), ("amount_check", True), ("missing_fact_keys", False),
     ("customer_history_preview", True), ("raw_orders_preview", True), ("raw_customers_preview", True),
-    ("first_revenue_days", True), ("top_items_by_revenue", True), ("top_restaurants_by_revenue", True),
+    ("first_revenue_days", True), ("top_items_by_revenue", True), ("top_restaurants_by_revenue", True), ("late_order_lines", False),
 ]
 
 
