@@ -116,7 +116,8 @@ def explorer_csv_export(spark: SparkSession, tables_dir: str, out_folder: str |
     d = _dashboard(spark, tables_dir)
     rows = d.explorer_rows().checkpoint()
     folder = out_folder or run_folder(spark, "explorer-export")
-    write_explorer_csv(rows, d.requests, folder).collect()
+    # The per-file manifest is written, not collected: it has a row per request.
+    write_explorer_csv(rows, d.requests, f"{folder}/files").write.mode("overwrite").parquet(f"{folder}/manifest")
     return rows
 
 
@@ -132,7 +133,9 @@ def dashboard_report(spark: SparkSession, tables_dir: str, out_folder: str | Non
     for name, df in d.breakdowns().items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
     explorer = spark.read.parquet(f"{folder}/data_explorer")
-    write_explorer_csv(reports.explorer_export_rows(explorer), d.requests, f"{folder}/explorer_csv").collect()
+    write_explorer_csv(reports.explorer_export_rows(explorer), d.requests, f"{folder}/explorer_csv/files").write.mode(
+        "overwrite"
+    ).parquet(f"{folder}/explorer_csv/manifest")
     summary = d.summary()
     summary.write.mode("overwrite").parquet(f"{folder}/summary")
     return spark.read.parquet(f"{folder}/summary").select(
