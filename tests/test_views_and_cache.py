@@ -1,0 +1,19 @@
+"""SQL access to the warehouse layers and reuse of a built dashboard."""
+
+from ordermart.plans import dashboard_jobs
+from ordermart.plans.warehouse import Warehouse, register_views
+
+
+def test_register_views_answers_sql(spark, tables_dir):
+    wh = Warehouse.from_landed(spark, tables_dir)
+    names = register_views(wh)
+    assert {"fact_orders", "dim_date", "revenue_daily", "channel_performance"} <= set(names)
+    total = spark.sql("SELECT sum(net_revenue) AS n FROM channel_performance").first().n
+    direct = wh.channel_performance().agg({"net_revenue": "sum"}).first()[0]
+    assert total == direct
+
+
+def test_dashboard_is_reused_within_its_window(spark, tables_dir):
+    first = dashboard_jobs._dashboard(spark, tables_dir)
+    assert dashboard_jobs._dashboard(spark, tables_dir) is first
+    assert dashboard_jobs._dashboard(spark, tables_dir, max_age=0) is not first
