@@ -11,7 +11,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators import filters
 from ordermart.plans.dashboard import Dashboard, wide_from_warehouse
 from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import CUSTOMERS, MENU_ITEMS, ORDERS, RESTAURANTS
