@@ -1,35 +1,16 @@
-"""Display formatting of dashboard figures.
-
-Money is shown as a rupee sign, comma thousands separators and a fixed
-number of decimals, rounded half to even on the value as stored (a double).
-Spark's ``format_number`` rounds some binary ties the other way, so the
-formatting runs as a vectorised pandas UDF over the few aggregated rows that
-are displayed; it never touches line-level data. The UDF bodies are
-self-contained closures, so executors need only pandas, not this package.
-"""
+"""Display formatting of dashboard figures."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 RUPEE = "₹"
 
 
 def money(c: Column, decimals: int = 2) -> Column:
     """``₹1,234.50`` (decimals=2) or ``₹1,234`` (decimals=0); negatives as ``₹-1,234.50``."""
-    if decimals not in (0, 2):
-        raise ValueError("decimals must be 0 or 2")
-    pattern = RUPEE + "{:,.%df}" % decimals
-
-    @pandas_udf("string")
-    def fmt(v):
-        import pandas as pd
-
-        return v.map(lambda x: None if pd.isna(x) else pattern.format(x))
-
-    return fmt(c.cast("double"))
+    return F.concat(F.lit(RUPEE), F.format_number(c.cast("double"), decimals))
 
 
 def whole_number(c: Column) -> Column:

@@ -82,8 +82,9 @@ def revenue_trend(m) -> DataFrame:
 
 
 def _share(g: DataFrame) -> DataFrame:
-    total = F.sum("revenue").over(Window.partitionBy("request_id"))
-    return g.withColumn("share", F.when(total != 0, F.lit(100.0) * F.col("revenue") / total))
+    """Add each row's percentage of its request's total; NULL when the exact total is 0."""
+    total = F.sum("_exact").over(Window.partitionBy("request_id"))
+    return g.withColumn("share", F.when(total != 0, F.lit(100.0) * F.col("revenue") / total.cast("double")))
 
 
 def cuisine_mix(m) -> DataFrame:
@@ -135,7 +136,7 @@ def peak_days(m) -> DataFrame:
 
 def loyalty_analysis(m) -> DataFrame:
     g = _present(m.grouped(["loyalty_tier"]), ["loyalty_tier"])
-    g = _share(g.select("request_id", "loyalty_tier", _revenue().alias("revenue"), "orders"))
+    g = _share(g.select("request_id", "loyalty_tier", _revenue().alias("revenue"), "orders", _exact().alias("_exact")))
     return _rank(g, [F.col("loyalty_tier")]).select("request_id", "loyalty_tier", "revenue", "orders", "share", "position")
 
 

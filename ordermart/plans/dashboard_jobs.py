@@ -7,8 +7,6 @@ from the star, and answers every saved filter request in
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import reports
@@ -22,28 +20,14 @@ from ordermart.sources.tables import read_table
 WIDE_WITH_REQUEST = ["request_id"]
 
 
-# Built dashboards are reused for this long, like the dashboard's own cache of
-# its joined base: reports asked for within that time share one build.
-CACHE_SECONDS = 600
-
-_built: dict[tuple[str, str], tuple[float, Dashboard]] = {}
-
+def _dashboard(spark: SparkSession, tables_dir: str) -> Dashboard:
+    """A dashboard over the tables as they are now.
 
-def _dashboard(spark: SparkSession, tables_dir: str, max_age: float = CACHE_SECONDS) -> Dashboard:
-    """The dashboard over ``tables_dir``, built at most ``max_age`` seconds ago in this session.
-
-    Its base, index, resolved requests and cells are written tables, so a
-    reused dashboard reads them instead of rebuilding. ``max_age=0`` forces a
-    fresh build.
+    To ask for several reports on one state, build a
+    :class:`~ordermart.plans.dashboard.Dashboard` once and keep it.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
-    hit = _built.get(key)
-    if hit is not None and time.monotonic() - hit[0] < max_age:
-        return hit[1]
     wh = Warehouse.from_landed(spark, tables_dir)
-    built = Dashboard.build(spark, wh, read_table(spark, tables_dir, "filter_requests"))
-    _built[key] = (time.monotonic(), built)
-    return built
+    return Dashboard.build(spark, wh, read_table(spark, tables_dir, "filter_requests"))
 
 
 def order_lines_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,11 +108,10 @@ def explorer_csv_export(spark: SparkSession, tables_dir: str, out_folder: str |
 def dashboard_report(spark: SparkSession, tables_dir: str, out_folder: str | None = None) -> DataFrame:
     """Every report for every saved request, each written as its own table.
 
-    Always builds afresh; the keyed cells are written once and read by all
-    reports. Returns the resolved selection with the headline figures, one
+    The keyed cells are written once and read by all reports. Returns the resolved selection with the headline figures, one
     row per request.
     """
-    d = _dashboard(spark, tables_dir, max_age=0)
+    d = _dashboard(spark, tables_dir)
     folder = out_folder or run_folder(spark, "dashboard-report")
     for name, df in d.breakdowns().items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")

@@ -127,7 +127,7 @@ def load_files(
         text = read_csv_text(spark, landing_root, paths, spec)
         arrivals = pending.select(F.col("file_path").alias("source_file_name"), F.col("landed_at").cast("timestamp_ntz").alias("load_ts"))
         typed, bad = tolerant_load(text, spec)
-        good = typed.join(F.broadcast(arrivals), "source_file_name", "left").select(*spec.field_names, "load_ts", "source_file_name")
+        good = typed.join(arrivals, "source_file_name", "left").select(*spec.field_names, "load_ts", "source_file_name")
         return commit_load(spark, store, spec, paths, good, bad, load_time)
 
 
@@ -197,7 +197,7 @@ def load_landed_rows(
     paths = sorted(r.file_path for r in pending.select("file_path").collect())
     if not paths:
         return None
-    rows = landed.where(F.col("source_file_name").isin(*paths))
+    rows = landed.join(pending.select(F.col("file_path").alias("source_file_name")), "source_file_name", "left_semi")
     manifest = pending.select("file_path", "landed_at")
     return commit_load(spark, store, spec, paths, raw_from_landed(rows, manifest, spec), None, load_time)
 

@@ -12,17 +12,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table ``<root>/<name>.parquet``; lazy, so scans prune and push down."""
     return spark.read.parquet(table_path(root, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small Parquet file with one row group is read by one task, which then
-    does all the per-row text work alone. Such a scan is redistributed round
-    robin before that work; a large input, already split into many
-    partitions, is left as it is and costs no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

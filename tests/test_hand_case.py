@@ -117,9 +117,9 @@ def test_dashboard_figures(spark, wh):
 
 
 def test_formatted_kpis_and_explorer_csv(spark, wh, scratch):
-    import os
+    import glob
 
-    from ordermart.sources.export import export_file_name, write_explorer_csv
+    from ordermart.sources.export import write_explorer_csv
 
     wide = wide_from_warehouse(wh)
     req = spark.createDataFrame(
@@ -135,13 +135,13 @@ def test_formatted_kpis_and_explorer_csv(spark, wh, scratch):
     ]
     assert shown[(2, 1)] == ("Net Revenue", "₹0.00") and shown[(2, 3)] == ("Total Orders", "0")
     rows = d.explorer_rows()
-    write_explorer_csv(rows, req, scratch).collect()
-    with open(os.path.join(scratch, export_file_name(1)), encoding="utf-8") as fh:
+    write_explorer_csv(rows, req, f"{scratch}/csv")
+    with open(glob.glob(f"{scratch}/csv/request_id=1/*.txt")[0], encoding="utf-8") as fh:
         lines = fh.read().splitlines()
     assert lines[0] == "Date,Restaurant,Item,Customer Tier,Region,Cuisine,Orders,Quantity,Revenue"
     # Groups with a NULL key (the item without cuisine) are left out.
     assert lines[1] == "2024-01-15,Curry Leaf - Pune,Dal,PLATINUM,North,Indian,1,2,₹90"
     assert lines[3] == "2024-01-12,Curry Leaf - Pune,Dal,GOLD,North,Indian,1,1,₹0"
     assert len(lines) == 4
-    with open(os.path.join(scratch, export_file_name(2)), encoding="utf-8") as fh:
+    with open(glob.glob(f"{scratch}/csv/request_id=2/*.txt")[0], encoding="utf-8") as fh:
         assert fh.read().splitlines() == [lines[0]]
