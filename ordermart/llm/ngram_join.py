@@ -8,6 +8,10 @@ linked sets whose smaller has m shingles differ in at most ``m * (100 - p) / p``
 of them. A sketch with more words than that agrees in at least one word, so an
 equi-join on (size band, position, word) finds every link; each candidate is
 then verified on the whole texts.
+
+Texts that meet in a key are not paired with each other, but each with one hub.
+What is left to find are links between texts that differ from their hub: these
+meet again in an equi-join on the shingles by which they differ from it.
 """
 
 from __future__ import annotations
@@ -62,11 +66,10 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     for band in range(np.searchsorted(low, -(-n * percent // 100), "right") - 1, np.searchsorted(low, n, "right")):
         if not differ[band]:
             continue  # only equal sets link here, and those share one hash
-        place = (shingles >> np.uint64(32)) % np.uint64(width[band])
-        order = np.argsort(place, kind="stable")
-        at, start = np.unique(place[order], return_index=True)
-        word = np.bitwise_xor.reduceat(shingles[order], start)
-        keys.append(mix(mix(word) + at + (np.uint64(band + 1) << np.uint64(48))))
+        place = ((shingles >> np.uint64(32)) * np.uint64(width[band])) >> np.uint64(32)  # in order, as the shingles are
+        start = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+        at = place[start]
+        keys.append(mix(mix(np.bitwise_xor.reduceat(shingles, start)) + at + (np.uint64(band + 1) << np.uint64(48))))
         if len(at) <= differ[band]:
             shared = shingles[: n - -(-n * percent // 100) + 1]
             keys.append(mix(shared + np.uint64(band + 1)))
@@ -83,20 +86,17 @@ def _key_rows(texts: DataFrame, words: int, percent: int, sieve: Sieve | None =
                     keys = sketch_keys(s, percent).view(np.int64) if len(s) else np.empty(0, np.int64)
                     if sieve is not None:
                         keys = keys[sieve.passes(keys)]
-                    out.append((keys, set_hash(s) if len(keys) else 0, len(s)))
-                size = [len(k) for k, _, _ in out]
+                    out.append((keys, set_hash(s) if len(keys) else 0))
                 yield pd.DataFrame({
-                    "key": np.concatenate([k for k, _, _ in out]),
-                    "node": np.repeat(np.array([x for _, x, _ in out], np.int64), size),
-                    "n": np.repeat(np.array([n for _, _, n in out], np.int64), size),
+                    "key": np.concatenate([k for k, _ in out]),
+                    "node": np.repeat(np.array([x for _, x in out], np.int64), [len(k) for k, _ in out]),
                 })
 
-    return texts.mapInPandas(rows, "key long, node long, n long")
+    return texts.mapInPandas(rows, "key long, node long")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of set hashes whose sets reach the threshold, checked on the texts."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+def _texts_of(nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``(node, text)``: one text for each of the given set hashes."""
     sieve = Sieve(nodes, "node")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,21 +106,57 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
             keep = sieve.passes(node)
             yield pd.DataFrame({"node": node[keep], "text": batch["text"][keep]})
 
-    needed = texts.mapInPandas(hashed, "node long, text string").join(nodes.distinct(), "node", "left_semi")
-    needed = stored(needed.dropDuplicates(["node"]), "texts")
+    found = texts.mapInPandas(hashed, "node long, text string").join(nodes, "node", "left_semi")
+    return stored(found.dropDuplicates(["node"]), "texts")
+
+
+def differences(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, np.ndarray, int]:
+    """Whether two sets link, and the shingles by which ``own`` must meet others with the same hub.
+
+    Let D be the shingles that only one of hub and text has: first those of the
+    text, then those of the hub. Texts x and y differ in |Dx| + |Dy| - 2 |Dx and Dy|
+    shingles, so a link needs a number of common shingles in Dx and Dy, and the
+    first of these stands early in both. How early depends on whether the other
+    text links with the hub: the returned number of shingles, from the start, is
+    enough towards one that does not. Shingle 0 stands for links that need none.
+    """
+    common = np.intersect1d(hub, own, assume_unique=True)
+    far = 100 * len(common) < percent * (len(hub) + len(own) - len(common))
+    d = np.concatenate([np.setdiff1d(own, common, assume_unique=True), np.setdiff1d(hub, common, assume_unique=True)])
+    most = len(own) * (100 - percent) // percent
+    near = len(own) * (100 - percent) ** 2 // percent**2 + 1
+    reach = len(d) - max(1, len(d) - most) + 1
+    enough = min(reach, len(d) - max(1, -(-(len(d) - near) // 2)) + 1)
+    meets = d[: reach if far else enough]
+    if len(d) <= near or far and len(d) <= most:
+        meets, enough = np.append(np.uint64(0), meets), enough + 1
+    return not far, meets, enough
+
+
+def _compared(pairs: DataFrame, known: DataFrame, words: int, percent: int, with_differences: bool) -> DataFrame:
+    """Compare hub ``a`` and text ``b`` of each pair: a row with ``linked``, and one per difference if asked for."""
 
-    def checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = lru_cache(maxsize=32)(lambda text: shingle_set(text, words))
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sets = lru_cache(maxsize=32)(lambda text: shingle_set(text, words))
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = known(x), known(y)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[keep, ["a", "b"]]
+            for at in range(0, len(batch), 1024):
+                part, found = batch.iloc[at : at + 1024], []
+                for x, y in zip(part["x"], part["y"]):
+                    linked, meets, enough = differences(sets(x), sets(y), percent)
+                    found.append((linked, meets if with_differences else meets[:0], enough))
+                size = [len(m) + 1 for _, m, _ in found]
+                yield pd.DataFrame({
+                    "a": np.repeat(part["a"].to_numpy(), size),
+                    "b": np.repeat(part["b"].to_numpy(), size),
+                    "linked": np.repeat([linked for linked, _, _ in found], size),
+                    "place": np.concatenate([np.arange(-1, n - 1) for n in size]),
+                    "enough": np.repeat([enough for _, _, enough in found], size),
+                    "shingle": np.concatenate([np.append(np.uint64(0), m) for _, m, _ in found]).view(np.int64),
+                })
 
-    both = pairs.join(needed.toDF("a", "x"), "a").join(needed.toDF("b", "y"), "b")
-    return both.select("a", "b", "x", "y").mapInPandas(checked, "a long, b long")
+    both = pairs.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    schema = "a long, b long, linked boolean, place long, enough long, shingle long"
+    return stored(both.mapInPandas(rows, schema), "compared")
 
 
 def similarity_classes(
@@ -131,9 +167,7 @@ def similarity_classes(
     Two texts link when ``100 * |A and B| >= percent * |A or B|`` for their sets
     of ``words``-word shingles; ``component_id`` is the smallest id that can be
     reached over links. Texts with equal sets are one node, so thousands of
-    copies cost one set of keys. Within a group of texts that share a key, each
-    is first checked against one of them; only texts that are still in different
-    components are then compared with each other.
+    copies cost one set of keys.
 
     NULL, empty and blank texts have no shingles and link with nothing. A
     repeated id keeps all its rows. Other columns are not read.
@@ -153,27 +187,24 @@ def similarity_classes(
 
     members = stored(rows.mapInPandas(sized, f"id {id_type}, n_shingles long, node long"), "members")
 
-    shared = _key_rows(texts, words, percent).groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    shared = stored(shared.where("hub != last").select("key", "hub"), "keys")
-    met = _key_rows(texts, words, percent, Sieve(shared, "key")).distinct().join(shared, "key")
+    shared = _key_rows(texts, words, percent).groupBy("key").agg(F.min("node").alias("p"), F.max("node").alias("q"))
+    shared = stored(shared.where("p != q").select("key"), "keys")
+    met = _key_rows(texts, words, percent, Sieve(shared, "key")).distinct().join(shared, "key", "left_semi")
     met = stored(met, "met")
 
-    first = met.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    first = stored(first, "pairs")
-    links = stored(_verified(first, texts, words, percent), "found")
-    parts = connected_components(links)
-
-    apart = met.join(parts, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("part"))
-    mixed = apart.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("key")
-    apart = stored(apart.join(mixed, "key", "left_semi"), "apart")
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = x.join(
-        y,
-        F.expr("x.key = y.key and x.part != y.part and x.node < y.node "
-               f"and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"),
-    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    rest = stored(rest.join(first, ["a", "b"], "left_anti"), "pairs")
-    parts = connected_components(links.union(_verified(rest, texts, words, percent)))
+    # The hub of a key is the text that meets most others anywhere: in a group of edited copies, the least edited.
+    company = met.join(met.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("node").agg(F.sum("n").alias("n"))
+    hubs = met.join(company, "node").groupBy("key").agg(F.max(F.struct("n", "node"))["node"].alias("hub"))
+    pairs = met.join(hubs, "key").where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    known = _texts_of(met.select("node").distinct(), texts, words)
+    first = _compared(stored(pairs, "pairs"), known, words, percent, True)
+
+    x = first.where("not linked and place >= 0").alias("x")
+    y = first.where("place >= 0 and place < enough").alias("y")
+    meet = F.expr("x.a = y.a and x.shingle = y.shingle and (y.linked or x.place < x.enough and x.b < y.b)")
+    rest = x.join(y, meet).select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
+    second = _compared(stored(rest, "pairs"), known, words, percent, False)
+    parts = connected_components(first.union(second).where("linked and place = -1").select("a", "b"))
 
     smallest = members.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("least_id"))
     smallest = smallest.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))

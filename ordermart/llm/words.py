@@ -79,5 +79,12 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     width = min(words, len(w))
     h = np.full(len(w) - width + 1, width, np.uint64)
     for k in range(width):
-        h = mix(h * np.uint64(_STEP) + w[k : len(w) - width + 1 + k])
-    return np.unique(h)
+        h *= np.uint64(_STEP)
+        h += w[k : len(w) - width + 1 + k]
+    return distinct(mix(h))
+
+
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted different values of ``x``."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x

@@ -43,5 +43,21 @@ def test_equals_brute_force(spark, words, percent):
     assert found == brute(docs, words, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_group_of_edited_copies(spark, percent):
+    rng = random.Random(9)
+    base = [f"b{i}" for i in range(70)]
+    docs = []
+    for i in range(150):
+        text = list(docs[rng.randrange(i)][1].split()) if i and rng.random() < 0.5 else list(base)
+        for _ in range(rng.randrange(1, 4)):
+            text[rng.randrange(len(text))] = f"e{rng.randrange(400)}"
+        docs.append((i, " ".join(text[rng.randrange(3) :])))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {tuple(r) for r in similarity_classes(table, words=3, percent=percent).collect()}
+    assert found == brute(docs, 3, percent)
+    assert 3 < len({c for _, _, c in found}) < 150
+
+
 def test_empty_table(spark):
     assert similarity_classes(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
