@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 K = 128
 WORDS = 5
-_IDS_PER_RANGE = 1024
+_IDS_PER_RANGE = 4096
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,19 +68,19 @@ def as_text(a: Column) -> Column:
 def with_next(docs: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
     """Add ``next``, the row with the next smaller integer id; the smallest id gets the row with the largest.
 
-    Rows are ordered within ranges of ids, never all in one task; only the last
-    row of each range looks for its partner in another one.
+    Rows are ordered within ranges of ids, never all in one task. Each range also
+    gets a copy of the first row of the one below it, so that its last row finds
+    its partner there.
     """
-    columns = F.struct(*docs.columns)
-    ranged = docs.withColumn("_range", F.floor(F.col(id_col) / _IDS_PER_RANGE))
-    ends = ranged.groupBy("_range").agg(F.max(id_col).alias("_top"), F.min(id_col).alias("_low"))
+    ranged = docs.withColumn("_range", F.floor(F.col(id_col) / _IDS_PER_RANGE)).withColumn("_copy", F.lit(0))
+    ends = ranged.groupBy("_range").agg(F.max(id_col).alias("_top"))
     down = Window.orderBy(F.desc("_range"))
-    ends = ends.select("_low", F.coalesce(F.lead("_top").over(down), F.first("_top").over(down)).alias("_next"))
-    across = docs.select(F.col(id_col).alias("_next"), columns.alias("_other")).join(ends, "_next").select("_low", "_other")
-    within = Window.partitionBy("_range").orderBy(F.desc(id_col))
-    paired = ranged.withColumn("next", F.lead(columns).over(within))
-    found = paired.join(across, F.col("next").isNull() & (F.col(id_col) == F.col("_low")), "left")
-    return found.withColumn("next", F.coalesce("next", "_other")).drop("_range", "_low", "_other")
+    whole = down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = ends.select("_range", F.coalesce(F.lead("_top").over(down), F.first("_top").over(whole)).alias("_next"))
+    copies = docs.join(ends, F.col(id_col) == F.col("_next")).select(*docs.columns, "_range", F.lit(1).alias("_copy"))
+    order = Window.partitionBy("_range").orderBy("_copy", F.desc(id_col))
+    following = F.struct(*[F.lead(c).over(order).alias(c) for c in docs.columns])
+    return ranged.union(copies).withColumn("next", following).where("_copy = 0").drop("_range", "_copy")
 
 
 def compare_with_edited(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
