@@ -50,19 +50,45 @@ def _groups(texts: pd.Series) -> Iterator[tuple[slice, list[np.ndarray]]]:
             start, held, size = i + 1, [], 0
 
 
-def _counts(texts: DataFrame, of, segments: int | None = None) -> DataFrame:
-    """Counts of ``of(tokens)`` within groups of texts, to be summed up after the shuffle."""
+def _token_counts(texts: DataFrame) -> DataFrame:
+    """How often each token occurs, counted within groups of texts before the shuffle."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, group in _groups(batch["text"]):
-                value, n = np.unique(np.concatenate([of(t) for t in group]), return_counts=True)
-                out = pd.DataFrame({"gram": value.view(np.int64), "n": n})
-                if segments:
-                    out.insert(0, "segment", ((value >> np.uint64(32)) % np.uint64(segments)).astype(np.int32))
-                yield out
+                value, n = np.unique(np.concatenate(group), return_counts=True)
+                yield pd.DataFrame({"gram": value.view(np.int64), "n": n})
 
-    return texts.mapInPandas(counted, ("segment int, " if segments else "") + "gram long, n long")
+    return texts.mapInPandas(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def _segment_of(gram: np.ndarray, segments: int) -> np.ndarray:
+    """The filter segment of each gram; larger hashes never have an earlier segment."""
+    return ((gram >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+
+
+def _packed_counts(texts: DataFrame, segments: int) -> DataFrame:
+    """Counts of tokens and pairs within groups of texts: a row for each group and segment, with packed arrays."""
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held: list[np.ndarray] = []
+            for rows, group in _groups(batch["text"]):
+                held += [x for t in group for x in (t, pairs(t))]
+                if rows.stop < len(batch) and len(held) < 2000:
+                    continue
+                value, n = np.unique(np.concatenate(held), return_counts=True)
+                held, segment = [], _segment_of(value, segments)
+                start = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
+                bounds = list(zip(start, [*start[1:], len(value)]))
+                n = n.astype(np.uint32)
+                yield pd.DataFrame({
+                    "segment": segment[start].astype(np.int32),
+                    "grams": [value[a:b].tobytes() for a, b in bounds],
+                    "counts": [n[a:b].tobytes() for a, b in bounds],
+                })
+
+    return texts.mapInPandas(packed, "segment int, grams binary, counts binary")
 
 
 def _probe(gram: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +102,9 @@ def _probe(gram: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _segment(group: pd.DataFrame) -> pd.DataFrame:
     """One segment of the filter from the summed counts of the grams that fall into it."""
-    gram, at = np.unique(group["gram"].to_numpy().view(np.uint64), return_inverse=True)
-    levels = 1 + np.log2(np.bincount(at, weights=group["n"])).astype(np.int64)
+    gram, at = np.unique(np.frombuffer(b"".join(group["grams"]), np.uint64), return_inverse=True)
+    counts = np.bincount(at, weights=np.frombuffer(b"".join(group["counts"]), np.uint32))
+    levels = 1 + np.log2(counts).astype(np.int64)
     bits = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, levels.max() + 1):
         place, mask = _probe(gram[levels >= level], level)
@@ -96,7 +123,7 @@ class Part:
 
     def levels(self, gram: np.ndarray) -> np.ndarray:
         """The stored level of each gram; 0 for grams that are absent or belong to another part."""
-        segment = ((gram >> np.uint64(32)) % np.uint64(self.segments)).astype(np.int64) - self.first
+        segment = _segment_of(gram, self.segments).astype(np.int64) - self.first
         found = np.zeros(len(gram), np.uint8)
         alive = np.flatnonzero((segment >= 0) & (segment < len(self.start) - 1))
         level = 1
@@ -125,12 +152,10 @@ class LanguageModel:
 def train(docs: DataFrame, *, text_col: str = "text") -> LanguageModel:
     """Count the words and word pairs of every text; NULL counts as an empty text."""
     texts = docs.select(F.col(text_col).alias("text"))
-    counts = _counts(texts, lambda t: t).groupBy("gram").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "token-counts")
+    counts = stored(_token_counts(texts), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     segments = 1 + total // ENTRIES_PER_SEGMENT
-    grams = _counts(texts, lambda t: np.concatenate([t, pairs(t)]), segments)
-    filled = grams.groupBy("segment").applyInPandas(_segment, "segment int, bits binary")
+    filled = _packed_counts(texts, segments).groupBy("segment").applyInPandas(_segment, "segment int, bits binary")
     return LanguageModel(counts, stored(filled, "filter"), segments, total, distinct)
 
 
@@ -154,10 +179,10 @@ def _token_parts(model: LanguageModel, max_tokens: int) -> Iterator[tuple[np.nda
     n = 1 + model.distinct // max_tokens
     for k in range(n):
         part = model.token_counts.where(F.pmod(F.hash("gram"), F.lit(n)) == k) if n > 1 else model.token_counts
-        part = part.toPandas()
-        gram = part["gram"].to_numpy(np.int64).view(np.uint64)
+        part = part.toArrow()
+        gram = part["gram"].to_numpy().view(np.uint64)
         order = np.argsort(gram)
-        yield gram[order], part["n"].to_numpy(np.int64)[order]
+        yield gram[order], part["n"].to_numpy()[order]
 
 
 def score(

@@ -35,10 +35,10 @@ class Sieve:
             values.select(slot.alias("slot"))
             .groupBy(F.shiftright("slot", 6).alias("cell"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
-            .toPandas()
+            .toArrow()
         )
         bits = np.zeros(1 << (self.BITS - 6), np.int64)
-        bits[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+        bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
         self._bits = values.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
 
     def passes(self, values: np.ndarray) -> np.ndarray:

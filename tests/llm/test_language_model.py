@@ -44,7 +44,8 @@ def test_levels_are_never_too_low():
 
     gram = lm.mix(np.arange(5000, dtype=np.uint64))
     n = np.arange(5000) + 1
-    bits = lm._segment(pd.DataFrame({"segment": 0, "gram": gram.view(np.int64), "n": n}))["bits"][0]
+    group = pd.DataFrame({"segment": [0], "grams": [gram.tobytes()], "counts": [n.astype(np.uint32).tobytes()]})
+    bits = lm._segment(group)["bits"][0]
     part = lm.Part(0, 1, np.array([0, len(bits) // 8]), np.frombuffer(bits, np.uint64))
     read = part.levels(gram)
     exact = 1 + np.log2(n).astype(int)
