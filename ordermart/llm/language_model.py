@@ -159,7 +159,8 @@ def train(docs: DataFrame, *, text_col: str = "text") -> LanguageModel:
     return LanguageModel(counts, stored(filled, "filter"), segments, total, distinct)
 
 
-def _parts(model: LanguageModel, max_bytes: int) -> Iterator[Part]:
+def _parts(model: LanguageModel, max_bytes: int) -> Iterator[tuple]:
+    """What each ``Part`` is made of; plain arrays travel in broadcasts."""
     sizes = {r.segment: r.size for r in model.filter_segments.select("segment", F.length("bits").alias("size")).collect()}
     first = 0
     while first < model.segments:
@@ -171,7 +172,7 @@ def _parts(model: LanguageModel, max_bytes: int) -> Iterator[Part]:
         for row in model.filter_segments.where(F.col("segment").between(first, last - 1)).toLocalIterator():
             at = start[row.segment - first]
             bits[at : at + len(row.bits) // 8] = np.frombuffer(row.bits, np.uint64)
-        yield Part(first, model.segments, start, bits)
+        yield first, model.segments, start, bits
         first = last
 
 
@@ -228,12 +229,13 @@ def score(
 
     def with_levels(shared):
         def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            part = Part(*shared.value)
             for batch in batches:
                 levels = list(batch["levels"])
                 for rows, group in _groups(batch["text"]):
                     gram = np.concatenate([np.concatenate([t, pairs(t)]) for t in group])
                     each, at = np.unique(gram, return_inverse=True)
-                    found, begin = shared.value.levels(each)[at], 0
+                    found, begin = part.levels(each)[at], 0
                     for i, t in zip(range(rows.start, rows.stop), group):
                         own = found[begin : begin + 2 * len(t)]
                         before = levels[i]

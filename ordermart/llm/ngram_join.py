@@ -36,8 +36,10 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mix(np.bitwise_xor.reduce(mix(shingles)) + np.uint64(len(shingles))).view(np.int64))
 
 
-@lru_cache
-def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+Bands = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def size_bands(percent: int) -> Bands:
     """First size of each band, how many shingles links in it may differ in, and its sketch words.
 
     A few words more than the difference leave room for words that no shingle fell into.
@@ -53,7 +55,7 @@ def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return low, differ, np.minimum(width, 2 * (differ + 1))
 
 
-def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+def sketch_keys(shingles: np.ndarray, percent: int, bands: Bands) -> np.ndarray:
     """The join keys of one set: its sketch words in every band where it may meet a partner.
 
     Words without a shingle say nothing and are left out. A set with so many
@@ -61,7 +63,7 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     two such sets that link share one of those.
     """
     n = len(shingles)
-    low, differ, width = size_bands(percent)
+    low, differ, width = bands
     keys = []
     for band in range(np.searchsorted(low, -(-n * percent // 100), "right") - 1, np.searchsorted(low, n, "right")):
         if not differ[band]:
@@ -77,13 +79,15 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _key_rows(texts: DataFrame, words: int, percent: int, sieve: Sieve | None = None) -> DataFrame:
+    bands = size_bands(percent)
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 out = []
                 for text in batch["text"].iloc[at : at + 256]:
                     s = shingle_set(text, words)
-                    keys = sketch_keys(s, percent).view(np.int64) if len(s) else np.empty(0, np.int64)
+                    keys = sketch_keys(s, percent, bands).view(np.int64) if len(s) else np.empty(0, np.int64)
                     if sieve is not None:
                         keys = keys[sieve.passes(keys)]
                     out.append((keys, set_hash(s) if len(keys) else 0))
@@ -116,15 +120,16 @@ def differences(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, n
     Let D be the shingles that only one of hub and text has: first those of the
     text, then those of the hub. Texts x and y differ in |Dx| + |Dy| - 2 |Dx and Dy|
     shingles, so a link needs a number of common shingles in Dx and Dy, and the
-    first of these stands early in both. How early depends on whether the other
-    text links with the hub: the returned number of shingles, from the start, is
+    first of these stands early in both. Linked sets x and y differ in at most
+    (100 - p) / (100 + p) * (|x| + |y|) shingles, unlinked ones in more. How early
+    the first common one stands depends on whether the other text links with the hub: the returned number of shingles, from the start, is
     enough towards one that does not. Shingle 0 stands for links that need none.
     """
     common = np.intersect1d(hub, own, assume_unique=True)
     far = 100 * len(common) < percent * (len(hub) + len(own) - len(common))
     d = np.concatenate([np.setdiff1d(own, common, assume_unique=True), np.setdiff1d(hub, common, assume_unique=True)])
     most = len(own) * (100 - percent) // percent
-    near = len(own) * (100 - percent) ** 2 // percent**2 + 1
+    near = (len(own) - len(hub)) * (100 - percent) // (100 + percent) + 1
     reach = len(d) - max(1, len(d) - most) + 1
     enough = min(reach, len(d) - max(1, -(-(len(d) - near) // 2)) + 1)
     meets = d[: reach if far else enough]

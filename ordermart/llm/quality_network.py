@@ -141,12 +141,10 @@ def score_quality(
 
     With ``keep_columns`` the score is added to all columns of ``docs``, in place of one of that name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
-
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([shared.value.score(t) for t in batch], dtype="float64")
+            yield pd.Series([network.score(t) for t in batch], dtype="float64")
 
     return (docs if keep_columns else docs.select(id_col, text_col)).withColumn("score", score(text_col)).select(
         "*" if keep_columns else id_col, *([] if keep_columns else ["score"])

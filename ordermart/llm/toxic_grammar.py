@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -146,13 +146,11 @@ def learn_grammar(sample: pd.DataFrame, *, steps: int = 400, prior: float = 0.00
 
 def score_toxicity(docs: DataFrame, grammar: ToxicGrammar, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, score)``: the probability that each text is toxic; NULL is an empty text."""
-    shared = docs.sparkSession.sparkContext.broadcast(grammar)
     kind = docs.select(id_col).schema[0].dataType.simpleString()
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        score: Callable[[str | None], float] = shared.value.score
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "score": [score(t) for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "score": [grammar.score(t) for t in batch["text"]]})
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(scored, f"id {kind}, score double").withColumnRenamed("id", id_col)
