@@ -11,13 +11,16 @@ then verified on the whole texts.
 
 Texts that meet in a key are not paired with each other, but each with one hub.
 What is left to find are links between texts that differ from their hub: these
-meet again in an equi-join on the shingles by which they differ from it.
+meet again in an equi-join on the shingles by which they differ from it. Two
+that meet are compared only if the parity bits of their sets differ in no more
+places than the shingles of linked sets can.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -29,11 +32,19 @@ from ordermart.llm.storage import Sieve, stored
 from ordermart.llm.words import mix, shingle_set
 
 BAND_RATIO = 1.4
+PARITY_BITS = 256
+PARITY = [f"parity_{i}" for i in range(PARITY_BITS // 64)]
 
 
 def set_hash(shingles: np.ndarray) -> int:
     """One 64-bit value for a whole shingle set; equal sets have equal values."""
-    return int(mix(np.bitwise_xor.reduce(mix(shingles)) + np.uint64(len(shingles))).view(np.int64))
+    return int(mix(np.bitwise_xor.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls into each bit; sets differ in at least as many shingles as bits."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 Bands = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -145,11 +156,13 @@ def _compared(pairs: DataFrame, known: DataFrame, words: int, percent: int, with
         sets = lru_cache(maxsize=32)(lambda text: shingle_set(text, words))
         for batch in batches:
             for at in range(0, len(batch), 1024):
-                part, found = batch.iloc[at : at + 1024], []
+                part, found, sketches = batch.iloc[at : at + 1024], [], []
                 for x, y in zip(part["x"], part["y"]):
                     linked, meets, enough = differences(sets(x), sets(y), percent)
                     found.append((linked, meets if with_differences else meets[:0], enough))
+                    sketches.append((len(sets(y)), *parity_bits(sets(y))))
                 size = [len(m) + 1 for _, m, _ in found]
+                sketch = np.repeat(np.array(sketches, np.int64), size, axis=0)
                 yield pd.DataFrame({
                     "a": np.repeat(part["a"].to_numpy(), size),
                     "b": np.repeat(part["b"].to_numpy(), size),
@@ -157,10 +170,12 @@ def _compared(pairs: DataFrame, known: DataFrame, words: int, percent: int, with
                     "place": np.concatenate([np.arange(-1, n - 1) for n in size]),
                     "enough": np.repeat([enough for _, _, enough in found], size),
                     "shingle": np.concatenate([np.append(np.uint64(0), m) for _, m, _ in found]).view(np.int64),
+                    **{name: sketch[:, i] for i, name in enumerate(["size", *PARITY])},
                 })
 
     both = pairs.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    schema = "a long, b long, linked boolean, place long, enough long, shingle long"
+    schema = "a long, b long, linked boolean, place long, enough long, shingle long, size long"
+    schema += "".join(f", {name} long" for name in PARITY)
     return stored(both.mapInPandas(rows, schema), "compared")
 
 
@@ -207,7 +222,9 @@ def similarity_classes(
     x = first.where("not linked and place >= 0").alias("x")
     y = first.where("place >= 0 and place < enough").alias("y")
     meet = F.expr("x.a = y.a and x.shingle = y.shingle and (y.linked or x.place < x.enough and x.b < y.b)")
-    rest = x.join(y, meet).select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
+    odd = reduce(add, (F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in PARITY))
+    may_link = (100 + percent) * odd <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
+    rest = x.join(y, meet & may_link).select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
     second = _compared(stored(rest, "pairs"), known, words, percent, False)
     parts = connected_components(first.union(second).where("linked and place = -1").select("a", "b"))
 
