@@ -53,12 +53,16 @@ def menu_item_version_at_order(stg_orders: DataFrame, dim_item: DataFrame) -> Da
 
 def fact_orders(
     stg_orders: DataFrame,
-    calendar: DataFrame,
-    dim_cust: DataFrame,
+    calendar: DataFrame | None,
+    dim_cust: DataFrame | None,
     dim_rest: DataFrame,
-    dim_item: DataFrame,
+    dim_item: DataFrame | None,
 ) -> DataFrame:
-    """Every staged order line with its four dimension keys and amounts.
+    """Every staged order line with its dimension keys and amounts.
+
+    A dimension given as None is not looked up and its key column is absent.
+    The number of rows does not depend on it: at most one day or version
+    matches a line.
 
     The calendar has at most 5,000 rows by construction, so it is broadcast.
     Restaurants are looked up last because a restaurant listed twice
@@ -66,9 +70,13 @@ def fact_orders(
     that fan-out.
     """
     salt = _row_salt(stg_orders)
-    days = F.broadcast(calendar.select(F.col("full_date").alias("_day"), "date_key"))
-    f = stg_orders.join(days, F.col("order_date") == F.col("_day"), "left").drop("_day")
-    f = version_at_date(f, dim_cust, "customer_id", "order_date", "customer_id", "customer_key", "customer_key", salt)
-    f = version_at_date(f, dim_item, "menu_item_id", "order_date", "menu_item_id", "menu_item_key", "menu_item_key", salt)
+    f = stg_orders
+    if calendar is not None:
+        days = F.broadcast(calendar.select(F.col("full_date").alias("_day"), "date_key"))
+        f = f.join(days, F.col("order_date") == F.col("_day"), "left").drop("_day")
+    if dim_cust is not None:
+        f = version_at_date(f, dim_cust, "customer_id", "order_date", "customer_id", "customer_key", "customer_key", salt)
+    if dim_item is not None:
+        f = version_at_date(f, dim_item, "menu_item_id", "order_date", "menu_item_id", "menu_item_key", "menu_item_key", salt)
     f = left_lookup(f, dim_rest, "restaurant_id", "restaurant_id", "restaurant_key", "restaurant_key", salt)
-    return with_line_amounts(f).select(*FACT_COLUMNS)
+    return with_line_amounts(f).select(*[c for c in FACT_COLUMNS if c in f.columns or c.endswith("_amount")])

@@ -2,19 +2,24 @@
 
 Each job takes a Spark session and the folder holding the landed tables
 (``landed_order_lines``, ``landed_customers``, ``landed_menu_items``,
-``landed_restaurants``, ``landed_files``) and returns a lazy DataFrame. Raw
+``landed_restaurants``, ``landed_files``) and returns a DataFrame. Histories,
+dimensions and the fact are published as tables and read back. Raw
 rows are converted from the landed tables exactly as the CSV loader would
 append them, so these jobs need no landing folder.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import fact as fact_ops
 from ordermart.operators import quality
+from ordermart.plans.build import WarehouseStore
 from ordermart.plans.warehouse import Warehouse
+from ordermart.session import checkpoint_root
 
 RAW_ORDER_KEY = ["order_id", "order_line_id"]
 
@@ -23,6 +28,18 @@ def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
     return Warehouse.from_landed(spark, tables_dir)
 
 
+def published_tables(spark: SparkSession, tables_dir: str) -> WarehouseStore:
+    """Where the tables computed from one folder are published, each run as a new version."""
+    name = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return WarehouseStore(spark, f"{checkpoint_root(spark)}/ordermart/published/{name}")
+
+
+def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Publish the named warehouse table in place of its previous version and read that version back."""
+    table = published_tables(spark, tables_dir).table(name)
+    return table.read(table.publish(getattr(_wh(spark, tables_dir), name)))
+
+
 # Staging -------------------------------------------------------------------
 
 def stage_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,28 +66,28 @@ def stage_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer history replayed file by file in load order."""
-    return _wh(spark, tables_dir).snap_customers
+    return _published(spark, tables_dir, "snap_customers")
 
 
 def snapshot_menu_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Menu item history replayed file by file in load order."""
-    return _wh(spark, tables_dir).snap_menu_items
+    return _published(spark, tables_dir, "snap_menu_items")
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).dim_customer
+    return _published(spark, tables_dir, "dim_customer")
 
 
 def dim_menu_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).dim_menu_item
+    return _published(spark, tables_dir, "dim_menu_item")
 
 
 def dim_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).dim_restaurant
+    return _published(spark, tables_dir, "dim_restaurant")
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).dim_date
+    return _published(spark, tables_dir, "dim_date")
 
 
 # Fact ----------------------------------------------------------------------
@@ -90,7 +107,7 @@ def line_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).fact_orders
+    return _published(spark, tables_dir, "fact_orders")
 
 
 # Semantic views ------------------------------------------------------------
@@ -140,11 +157,11 @@ def rows_per_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.row_count(_wh(spark, tables_dir).fact_orders, "fact_count")
+    return quality.row_count(_wh(spark, tables_dir).order_facts(), "fact_count")
 
 
 def duplicate_fact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_keys(_wh(spark, tables_dir).fact_orders, RAW_ORDER_KEY, "cnt")
+    return quality.duplicate_keys(_wh(spark, tables_dir).order_facts(), RAW_ORDER_KEY, "cnt")
 
 
 AMOUNT_CHECK_COLUMNS = [
@@ -153,7 +170,7 @@ AMOUNT_CHECK_COLUMNS = [
 
 
 def amount_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.sample(_wh(spark, tables_dir).fact_orders, AMOUNT_CHECK_COLUMNS)
+    return quality.sample(_wh(spark, tables_dir).order_facts(), AMOUNT_CHECK_COLUMNS)
 
 
 FACT_KEY_COLUMNS = ["date_key", "customer_key", "restaurant_key", "menu_item_key"]
@@ -224,7 +241,6 @@ def route_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, purpose: str):
-    from ordermart.plans.build import WarehouseStore
     from ordermart.session import run_folder
 
     return WarehouseStore(spark, run_folder(spark, purpose))
@@ -336,7 +352,8 @@ def validation_suite(spark: SparkSession, tables_dir: str, out_folder: str | Non
     parts = [counts.select(F.concat(F.lit("raw_count_"), "table_name").alias("check_name"), F.col("row_count").alias("value"))]
     parts.append(figure("raw_duplicate_pairs", rows(dup_raw), "n"))
     parts.append(figure("fact_duplicate_pairs", rows(dup_fact), "n"))
-    parts += [figure(f"null_{c}", nulls, f"null_{c}") for c in NULL_PROFILE_COLUMNS]
+    named = ", ".join(f"'null_{c}', cast(null_{c} as bigint)" for c in NULL_PROFILE_COLUMNS)
+    parts.append(nulls.selectExpr(f"stack({len(NULL_PROFILE_COLUMNS)}, {named}) as (check_name, value)"))
     parts.append(figure("raw_source_files", rows(quality.rows_per_value(raw_orders, "source_file_name")), "n"))
     parts.append(figure("fact_count", quality.row_count(fact, "fact_count"), "fact_count"))
     parts.append(figure("missing_keys", quality.missing_keys(fact, FACT_KEY_COLUMNS), "missing_keys"))

@@ -94,21 +94,38 @@ class Warehouse:
     def fact_orders(self) -> DataFrame:
         return fact.fact_orders(self.stg_orders, self.dim_date, self.dim_customer, self.dim_restaurant, self.dim_menu_item)
 
+    def order_facts(self, *keys: str) -> DataFrame:
+        """The fact for a result that reads only the given dimension keys.
+
+        A fact that is already there, such as a published one, is read as it
+        is. Otherwise lookups of other keys are left out; restaurants are
+        always looked up because one listed twice doubles its lines.
+        """
+        if "fact_orders" in self.__dict__:
+            return self.fact_orders
+        return fact.fact_orders(
+            self.stg_orders,
+            self.dim_date if "date_key" in keys else None,
+            self.dim_customer if "customer_key" in keys else None,
+            self.dim_restaurant,
+            self.dim_menu_item if "menu_item_key" in keys else None,
+        )
+
     # Semantic views.
     def revenue_daily(self) -> DataFrame:
-        return views.revenue_daily(self.fact_orders, self.dim_date)
+        return views.revenue_daily(self.order_facts("date_key"), self.dim_date)
 
     def item_performance(self) -> DataFrame:
-        return views.item_performance(self.fact_orders, self.dim_menu_item)
+        return views.item_performance(self.order_facts("menu_item_key"), self.dim_menu_item)
 
     def restaurant_performance(self) -> DataFrame:
-        return views.restaurant_performance(self.fact_orders, self.dim_restaurant)
+        return views.restaurant_performance(self.order_facts("restaurant_key"), self.dim_restaurant)
 
     def cuisine_performance(self) -> DataFrame:
-        return views.cuisine_performance(self.fact_orders, self.dim_menu_item)
+        return views.cuisine_performance(self.order_facts("menu_item_key"), self.dim_menu_item)
 
     def channel_performance(self) -> DataFrame:
-        return views.channel_performance(self.fact_orders)
+        return views.channel_performance(self.order_facts())
 
     def views(self) -> dict[str, DataFrame]:
         return {

@@ -3,8 +3,8 @@
 Each write goes to a fresh ``v=<n>`` folder. Spark's file committer writes
 ``_SUCCESS`` only after every task has committed, so a version becomes
 visible to readers exactly when its data is complete; a failed or stopped
-write leaves an incomplete folder that readers ignore and the next attempt
-overwrites. This gives replace-whole-table semantics on plain Parquet, where
+write leaves an incomplete folder that readers ignore, and the next attempt
+takes the next number. This gives replace-whole-table semantics on plain Parquet, where
 overwriting a table that is being read is not possible.
 """
 
@@ -58,8 +58,8 @@ class VersionedTable:
         return f"{self.root}/v={version:06d}"
 
     def current_version(self) -> int | None:
-        done = self.committed_versions()
-        return done[-1] if done else None
+        newest_first = reversed(self._versions())
+        return next((v for v in newest_first if path_exists(self.spark, f"{self.version_path(v)}/_SUCCESS")), None)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given or latest committed version; None when nothing is committed."""
@@ -68,9 +68,8 @@ class VersionedTable:
 
     def publish(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
-        current = self.current_version()
-        nxt = 1 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self.version_path(nxt))
+        nxt = max(self._versions(), default=0) + 1
+        df.write.parquet(self.version_path(nxt))
         return nxt
 
 
