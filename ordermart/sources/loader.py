@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ordermart.schemas import ENTITIES, ENTITY_BY_TABLE, EntitySpec
-from ordermart.sources.csv_scan import csv_reject_detection, read_csv_text, tolerant_load
+from ordermart.sources.csv_scan import read_lines, tolerant_load
 from ordermart.sources.landing import route_files
 from ordermart.sources.store import list_dir, path_exists
 
@@ -123,12 +123,11 @@ def load_files(
     paths = sorted(r.file_path for r in pending.select("file_path").collect())
     if not paths:
         return None
-    with csv_reject_detection(spark):
-        text = read_csv_text(spark, landing_root, paths, spec)
-        arrivals = pending.select(F.col("file_path").alias("source_file_name"), F.col("landed_at").cast("timestamp_ntz").alias("load_ts"))
-        typed, bad = tolerant_load(text, spec)
-        good = typed.join(arrivals, "source_file_name", "left").select(*spec.field_names, "load_ts", "source_file_name")
-        return commit_load(spark, store, spec, paths, good, bad, load_time)
+    lines = read_lines(spark, landing_root, paths)
+    arrivals = pending.select(F.col("file_path").alias("source_file_name"), F.col("landed_at").cast("timestamp_ntz").alias("load_ts"))
+    typed, bad = tolerant_load(lines, spec)
+    good = typed.join(arrivals, "source_file_name", "left").select(*spec.field_names, "load_ts", "source_file_name")
+    return commit_load(spark, store, spec, paths, good, bad, load_time)
 
 
 def commit_load(
