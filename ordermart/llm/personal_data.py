@@ -82,6 +82,8 @@ _WRITTEN = re.compile(
     rf"(?P<domain>{_NAME}(?:(?:{_MARKED_DOT}| dot |\.){_NAME}){{1,5}})", re.I,
 )
 _DOT = re.compile(rf"{_MARKED_DOT}| dot ", re.I)
+_MOST_NAME = 200
+_DOTTED_NAME = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?:(?:{_MARKED_DOT}| dot )[A-Za-z0-9._%+-]{{1,64}}){{1,5}}$", re.I)
 _SIGNS = re.compile(
     rf"[{re.escape(''.join(LOOK_ALIKES))}{_HIDDEN}]|[\[({{<] ?(?:at|@|dot|\.) ?[\])}}>]| dot |{_SPELLED}[ -]{_SPELLED}[ -]{_SPELLED}", re.I
 )
@@ -125,26 +127,39 @@ def normalised(source: str) -> Traced:
         spelled.end[at] = now.end[a + word.end() - 1]
     written = []
     for m in _WRITTEN.finditer(spelled.text):
-        if m["at"] == " at " and not _DOT.search(m["domain"]):
+        free = max(written[-1][1] if written else 0, m.start() - _MOST_NAME)
+        name = _DOTTED_NAME.search(spelled.text[free : m.start()])
+        if m["at"] == " at " and not name and not _DOT.search(m["domain"]):
             continue  # "look at example.com" names no mailbox
+        if name:
+            written += [(free + name.start() + d.start(), free + name.start() + d.end(), ".") for d in _DOT.finditer(name[0])]
         written.append((m.start("at"), m.end("at"), "@"))
         written += [(m.start("domain") + d.start(), m.start("domain") + d.end(), ".") for d in _DOT.finditer(m["domain"])]
     return spelled.rewrite(written)
 
 
 def find_spans(text: str | None) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
-    """The plain spans by kind, and all spans: those and the disguised ones that overlap none of their kind."""
+    """The plain spans by kind, and all spans: those and the disguised ones that no plain span of their kind covers."""
     plain = plain_spans(text or "")
     if not text or not _SIGNS.search(text):
         return plain, plain
     form, found = normalised(text), {}
     for kind, spans in plain_spans(form.text).items():
         places = [(form.start[a], form.end[b - 1]) for a, b in spans]
-        new = [(a, b) for a, b in places if all(b <= x or y <= a for x, y in plain[kind])]
+        new = [(a, b) for a, b in places if not any(x <= a and b <= y for x, y in plain[kind])]
         found[kind] = sorted(plain[kind] + new)
     return plain, found
 
 
+def _count(spans: list[Span]) -> int:
+    """How many spans there are, where a plain part of a disguised one is not another."""
+    n, covered = 0, 0
+    for a, b in sorted(spans, key=lambda span: (span[0], -span[1])):
+        n += b > covered
+        covered = max(covered, b)
+    return n
+
+
 def _written(spans: dict[str, list[Span]]) -> str:
     return ",".join(f"{kind}:{a}:{b}" for kind in KINDS for a, b in spans[kind])
 
@@ -162,7 +177,7 @@ def detect_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
             both = [find_spans(t) for t in batch["text"]]
             yield pd.DataFrame({
                 "id": batch["id"],
-                **{f"n_{k}": [len(spans[k]) for _, spans in both] for k in KINDS},
+                **{f"n_{k}": [_count(spans[k]) for _, spans in both] for k in KINDS},
                 "plain_spans": [_written(plain) for plain, _ in both],
                 "spans": [_written(spans) for _, spans in both],
             })

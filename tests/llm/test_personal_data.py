@@ -55,6 +55,24 @@ def test_clean_texts_stay(text):
     assert masked(text) == text
 
 
+@pytest.mark.parametrize("text, clean", [
+    # Made-up addresses; the "і" and "а" are Cyrillic.
+    ("to john.smіth@example.com now", "to [EMAIL] now"),
+    ("john.smith@exаmple.co.uk", "[EMAIL]"),
+    ("write to john dot smith at mail dot com today", "write to [EMAIL] today"),
+    ("john dot smith at example.com", "[EMAIL]"),
+    ("a [dot] b (dot) c [at] mail.org, jo dot x@mail.org", "[EMAIL], [EMAIL]"),
+])
+def test_disguised_addresses_are_masked_whole(text, clean):
+    assert masked(text) == clean
+
+
+def test_a_plain_part_of_a_disguised_address_is_no_second_one(spark):
+    docs = spark.createDataFrame([(1, "john.smіth@example.com and x@example.com")], "doc_id long, text string")
+    row = detect_personal_data(docs).first()
+    assert (row.n_email, row.plain_spans, row.spans) == (2, "email:8:22,email:27:40", "email:0:22,email:8:22,email:27:40")
+
+
 def test_tables(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "a@b.co 1.2.3.4", 2), (2, "x" * 300_000 + "@", 3)], "doc_id long, text string, spans int")
     rows = sorted(detect_personal_data(docs).collect())
