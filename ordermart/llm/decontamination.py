@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.storage import stored
+
 RADIUS = 3
 SHINGLE = 5
 WINDOWS = (7, 3, 1)
@@ -61,15 +63,25 @@ def _windows(table: DataFrame, size: int, step: int) -> DataFrame:
     return each.withColumn("simhash", simhash([F.get("hashes", F.col("at") + k) for k in range(size)])).drop("hashes")
 
 
-def _window_size(n_words: Column, similarity: float) -> Column:
+def _window_size(n_words: Column, weights: Column, similarity: float) -> Column:
     """The largest window that every passage similar enough to an item of ``n_words`` words holds unchanged.
 
-    A changed word costs up to ``SHINGLE`` shingles, fewer near the item's ends.
+    A run of ``2 * size - 1`` unchanged words holds a whole window wherever it
+    stands. Shorter runs lose ``SHINGLE - 1`` shingles each, so a passage made
+    of them holds only so many; it is no match if even the item's heaviest
+    shingles of that number weigh too little.
     """
-    lost = F.floor((1 - similarity) * F.greatest(n_words - SHINGLE + 1, F.lit(1)) + 1e-9)
-    changes = F.floor(lost / SHINGLE)
-    unchanged = F.ceil((n_words - lost % SHINGLE - changes) / (changes + 1))
-    return F.greatest(*[F.when(unchanged >= 2 * size - 1, size).otherwise(1) for size in WINDOWS])
+    heaviest = F.sort_array(weights, asc=False)
+
+    def weight(shingles: Column) -> Column:
+        return F.aggregate(shingles, F.lit(0.0), lambda total, w: total + w)
+
+    def safe(size: int) -> Column:
+        held = n_words - (SHINGLE - 1) * F.ceil(n_words / (2 * size - 2))
+        most = weight(F.slice(heaviest, 1, F.greatest(held, F.lit(0)).cast("int")))
+        return (n_words >= SHINGLE) & (most < similarity * weight(heaviest) - 1e-9)
+
+    return F.greatest(*[F.when(safe(size), size).otherwise(1) if size > 1 else F.lit(1) for size in WINDOWS])
 
 
 def find_benchmark_items(
@@ -85,12 +97,15 @@ def find_benchmark_items(
     are reported once.
     """
     items = benchmark.select(F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("words")).where(F.size("words") > 0)
-    items = items.withColumn("n", F.size("words")).withColumn("window", _window_size(F.col("n"), similarity))
     weight = items.select("item", F.explode(_shingles(F.col("words"))).alias("shingle")).distinct()
     weight = weight.join(weight.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle")
     weight = weight.groupBy("item").agg(
         F.collect_list(F.struct("shingle", "weight")).alias("weighted"), F.sum("weight").alias("whole")
     )
+    weight = stored(weight, "weights")
+    items = items.join(weight, "item").withColumn("n", F.size("words"))
+    items = items.select("item", "words", "n", _window_size(F.col("n"), F.col("weighted.weight"), similarity).alias("window"))
+    items = stored(items, "items")
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = None

@@ -1,6 +1,7 @@
 """Benchmark items planted in invented documents, against a search at every word."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -46,3 +47,32 @@ def test_equals_search_at_every_word(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected) > 30
     assert find_benchmark_items(table, benchmark.limit(0)).isEmpty()
     assert find_benchmark_items(table.limit(0), benchmark).isEmpty()
+
+
+def test_items_with_a_common_template_equal_search_at_every_word(spark):
+    rng = random.Random(6)
+    vocab = [f"w{i}" for i in range(5000)]
+    template = [rng.choice(vocab) for _ in range(60)]
+    items = [(i, template[:shared] + [rng.choice(vocab) for _ in range(own)]) for i, (shared, own) in enumerate([(20, 5), (20, 9), (60, 14), (30, 30)] * 5)]
+    n_items = Counter(s for _, words in items for s in shingles(words))
+    docs = []
+    for _, words in items * 4:
+        for tail in (7, 9, 12, len(words)):
+            filler = [rng.choice(vocab) for _ in range(rng.randrange(40, 60))]
+            docs.append((len(docs), filler + words[-tail:]))
+
+    def weight(some):
+        return sum(1 / n_items[s] for s in some)
+
+    expected = set()
+    for i, words in docs:
+        for item, text in items:
+            own = shingles(text)
+            if weight(own & shingles(words)) < 0.8 * weight(own):
+                continue
+            if max(weight(own & shingles(words[k : k + len(text)])) for k in range(max(1, len(words) - len(text) + 1))) >= 0.8 * weight(own):
+                expected.add((i, item))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string")
+    found = find_benchmark_items(table, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 100
