@@ -3,67 +3,114 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOST_GAP = 3
+#: A sentence of so many words is known wherever it stands; a shorter one must stand alone.
+LONG = 12
 
+_WORD = re.compile("[a-z0-9]+")
+_BREAK = re.compile(r"""[.!?;:]["')\]*_]*\s|\s[-–—]+\s|[\n|<>]""")
 
-def _plain(sentence: str) -> str:
-    return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+Rules = Sequence[tuple[str, Sequence[str]]]
+Found = tuple[int, int, int]
 
 
-def _plain_column(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+class LicenseScanner:
+    """Known sentences as a tree of words, and the rules by the number of their first sentence."""
 
+    def __init__(self, rules: Rules):
+        self.tree: dict = {}
+        self.rules: dict[int, list[tuple[str, list[int]]]] = defaultdict(list)
+        number: dict[tuple[str, ...], int] = {}
+        for name, sentences in rules:
+            ids = [number.setdefault(tuple(_WORD.findall(s.lower())), len(number)) for s in sentences]
+            self.rules[ids[0]].append((name, ids))
+        for words, n in number.items():
+            node = self.tree
+            for word in words:
+                node = node.setdefault(word, {})
+            node[""] = n
 
-def scan_licenses(
-    docs: DataFrame, rules: Sequence[tuple[str, Sequence[str]]], *, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+    def sentences(self, text: str) -> list[Found]:
+        """``(first word, end, number)`` of the known sentences, in order."""
+        text = text.lower()
+        words, tree, found = _WORD.findall(text), self.tree, []
+        for start in [i for i, word in enumerate(words) if word in tree]:
+            node, end = tree, start
+            while end < len(words) and words[end] in node:
+                node, end = node[words[end]], end + 1
+                if "" in node:
+                    found.append((start, end, node[""]))
+        if all(end - start >= LONG for start, end, _ in found):
+            return found
+        breaks = [0]
+        for piece in _BREAK.split(text):
+            breaks.append(breaks[-1] + len(_WORD.findall(piece)))
+        whole = set(breaks)
+
+        def alone(start: int, end: int) -> bool:
+            return end in whole and start in whole
+
+        return [f for f in found if f[1] - f[0] >= LONG or alone(f[0], f[1])]
+
+    def licenses(self, text: str | None) -> dict[str, int]:
+        """The licences of a text with the number of sentences by which each was found."""
+        found = self.sentences(text or "")
+        places = defaultdict(list)
+        for i, (_, _, n) in enumerate(found):
+            places[n].append(i)
+        matches = []
+        for first in places:
+            for name, ids in self.rules.get(first, ()):
+                ends = {i: (i,) for i in places[first]}
+                for n in ids[1:]:
+                    before = {j: next((i for i in range(j - 1, j - 2 - MOST_GAP, -1) if i in ends), None) for j in places.get(n, ())}
+                    ends = {j: (*ends[i], j) for j, i in before.items() if i is not None}
+                matches += [(name, match) for match in ends.values()]
+        around = defaultdict(list)
+        for name, match in matches:
+            for i in match if len(match) > 1 else ():
+                around[found[i][2]].append((name, match))
+        best: dict[str, int] = {}
+        for name, match in matches:
+            if not any(other != name and {found[i][2] for i in match} < {found[i][2] for i in longer} for other, longer in around[found[match[0]][2]]):
+                best[name] = max(best.get(name, 0), len(match))
+        return best
+
+
+def scan_licenses(docs: DataFrame, rules: Rules, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, license, n_sentences)`` for every licence found in a text.
 
-    ``rules`` holds licences with their sentences in order. A text is read as
-    running sentences and also line by line, since notices often stand on a line
-    of their own after text without a full stop. Known sentences get
-    identifiers; a rule matches when its identifiers follow each other in the text
-    with at most three other known sentences in between. A licence is reported
-    once a text, and not when a longer matching rule of another licence
-    contains its sentences in order.
+    ``rules`` holds licences with their sentences in order. Case, punctuation and
+    line breaks do not matter. Long sentences are found anywhere, since a title
+    or copyright line without a full stop often stands before them; short ones
+    must fill a sentence or whole lines. A rule matches when its sentences follow
+    each other in the text with at most three other known sentences in between.
+    A licence is reported once a text, and not when a longer matching rule of another licence
+    contains its sentences.
 
     Texts without a known licence, also NULL and empty ones, return no row. Rows
-    with the same id are read together.
+    with the same id return one row a licence.
     """
-    number: dict[str, int] = {}
-    steps = [(name, [number.setdefault(_plain(s), len(number)) for s in sentences]) for name, sentences in rules]
-    known = docs.sparkSession.createDataFrame(list(number.items()), "sentence string, number int").coalesce(1)
-    text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    readings = {"sentences": r"(?<=[.!?;:])\s+", "lines": r"\s*\n\s*"}
-    split = [
-        text.select("id", F.lit(name).alias("reading"), F.posexplode(F.split("text", at)).alias("position", "sentence"))
-        for name, at in readings.items()
-    ]
-    found = (
-        split[0].union(split[1]).withColumn("sentence", _plain_column(F.col("sentence")))
-        .join(known, "sentence")
-        .groupBy("id", "reading")
-        .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("position", "number"))), lambda x: x["number"]), " ").alias("seen"))
-    )
-
-    def follows(ids: list[int]) -> str:
-        return rf"\b{rf' (?:\d+ ){{0,{MOST_GAP}}}'.join(map(str, ids))}\b"
-
-    def longer(name: str, ids: list[int]) -> list[list[int]]:
-        return [o for n, o in steps if n != name and len(o) > len(ids) and re.search(follows(ids), " ".join(map(str, o)))]
-
-    hits = []
-    for name, ids in steps:
-        hit = F.col("seen").rlike(follows(ids))
-        for other in longer(name, ids):
-            hit = hit & ~F.col("seen").rlike(follows(other))
-        hits.append(F.when(hit, F.struct(F.lit(name).alias("license"), F.lit(len(ids)).alias("n_sentences"))))
-    each = found.select("id", F.explode(F.array_compact(F.array(*hits))).alias("hit"))
-    return each.groupBy(F.col("id").alias(id_col), F.col("hit.license").alias("license")).agg(
-        F.max("hit.n_sentences").alias("n_sentences")
-    )
+    scanner = LicenseScanner(rules)
+    kind = docs.select(id_col).schema[0].dataType.simpleString()
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            each = [scanner.licenses(text) for text in batch["text"]]
+            yield pd.DataFrame({
+                "id": batch["id"].repeat([len(x) for x in each]),
+                "license": pd.Series([name for x in each for name in x], dtype=object).to_numpy(),
+                "n_sentences": pd.Series([n for x in each for n in x.values()], dtype="int64").to_numpy(),
+            })
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = rows.mapInPandas(found, f"id {kind}, license string, n_sentences int")
+    return rows.groupBy(F.col("id").alias(id_col), "license").agg(F.max("n_sentences").alias("n_sentences"))

@@ -1,7 +1,7 @@
 """Licences found in small invented documents."""
 
 from ordermart.llm.license_rules import LICENSE_RULES
-from ordermart.llm.license_scan import scan_licenses
+from ordermart.llm.license_scan import LicenseScanner, scan_licenses
 
 
 def test_scan(spark):
@@ -23,3 +23,50 @@ def test_scan(spark):
     assert len(rows) == len({(r.doc_id, r.license) for r in rows})
     assert {(r.doc_id, r.license) for r in rows} == {(i, x) for i, (_, found) in cases.items() for x in found}
     assert scan_licenses(docs.limit(0), LICENSE_RULES).isEmpty()
+
+
+MIT = """MIT License
+
+Copyright (c) 2020 John Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD_2 = """Copyright (c) 2020, John Doe
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_3 = BSD_2 + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+"""
+
+
+def test_wrapped_notices():
+    # The copyright holder is made up.
+    scanner = LicenseScanner(LICENSE_RULES)
+    for text, name in [(MIT, "MIT"), (BSD_2, "BSD-2-Clause"), (BSD_3, "BSD-3-Clause"), (GPL, "GPL-3.0-or-later"), (GPL.replace("3", "2"), "GPL-2.0-or-later")]:
+        for written in (text, " ".join(text.split()), text.replace("\n", "\n * ")):
+            assert set(scanner.licenses(written)) == {name}
