@@ -77,10 +77,10 @@ class LicenseScanner:
         around = defaultdict(list)
         for name, match in matches:
             for i in match if len(match) > 1 else ():
-                around[found[i][2]].append((name, match))
+                around[i].append((name, match))
         best: dict[str, int] = {}
         for name, match in matches:
-            if not any(other != name and {found[i][2] for i in match} < {found[i][2] for i in longer} for other, longer in around[found[match[0]][2]]):
+            if not any(other != name and set(match) < set(longer) for other, longer in around[match[0]]):
                 best[name] = max(best.get(name, 0), len(match))
         return best
 
@@ -93,8 +93,8 @@ def scan_licenses(docs: DataFrame, rules: Rules, *, id_col: str = "doc_id", text
     or copyright line without a full stop often stands before them; short ones
     must fill a sentence or whole lines. A rule matches when its sentences follow
     each other in the text with at most three other known sentences in between.
-    A licence is reported once a text, and not when a longer matching rule of another licence
-    contains its sentences.
+    A licence is reported once a text, and not where its sentences are part of a longer match
+    of another licence.
 
     Texts without a known licence, also NULL and empty ones, return no row. Rows
     with the same id return one row a licence.

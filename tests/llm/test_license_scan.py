@@ -70,3 +70,9 @@ def test_wrapped_notices():
     for text, name in [(MIT, "MIT"), (BSD_2, "BSD-2-Clause"), (BSD_3, "BSD-3-Clause"), (GPL, "GPL-3.0-or-later"), (GPL.replace("3", "2"), "GPL-2.0-or-later")]:
         for written in (text, " ".join(text.split()), text.replace("\n", "\n * ")):
             assert set(scanner.licenses(written)) == {name}
+
+
+def test_a_shorter_licence_beside_a_longer_one_is_found():
+    scanner = LicenseScanner(LICENSE_RULES)
+    for text in (BSD_2 + BSD_3, BSD_3 + BSD_2):
+        assert scanner.licenses(text) == {"BSD-2-Clause": 3, "BSD-3-Clause": 4}
