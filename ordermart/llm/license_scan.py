@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 MOST_GAP = 3
 #: A sentence of so many words is known wherever it stands; a shorter one must stand alone.
 LONG = 12
+#: "This project is" and the like may stand before a short sentence.
+SUBJECTS = frozenset(["this", "the", "our", "all", "these"])
 
 _WORD = re.compile("[a-z0-9]+")
 _BREAK = re.compile(r"""[.!?;:]["')\]*_]*\s|\s[-–—]+\s|[\n|<>]""")
@@ -56,7 +58,9 @@ class LicenseScanner:
         whole = set(breaks)
 
         def alone(start: int, end: int) -> bool:
-            return end in whole and start in whole
+            before = words[breaks[bisect_right(breaks, start) - 1] : start]
+            subject = 2 < len(before) <= 5 and before[0] in SUBJECTS and before[-1] in ("is", "are")
+            return end in whole and (not before or subject)
 
         return [f for f in found if f[1] - f[0] >= LONG or alone(f[0], f[1])]
 
@@ -91,7 +95,7 @@ def scan_licenses(docs: DataFrame, rules: Rules, *, id_col: str = "doc_id", text
     ``rules`` holds licences with their sentences in order. Case, punctuation and
     line breaks do not matter. Long sentences are found anywhere, since a title
     or copyright line without a full stop often stands before them; short ones
-    must fill a sentence or whole lines. A rule matches when its sentences follow
+    must fill a sentence or whole lines, but for a subject such as "this project is". A rule matches when its sentences follow
     each other in the text with at most three other known sentences in between.
     A licence is reported once a text, and not where its sentences are part of a longer match
     of another licence.

@@ -1,5 +1,7 @@
 """Licences found in small invented documents."""
 
+import pytest
+
 from ordermart.llm.license_rules import LICENSE_RULES
 from ordermart.llm.license_scan import LicenseScanner, scan_licenses
 
@@ -76,3 +78,25 @@ def test_a_shorter_licence_beside_a_longer_one_is_found():
     scanner = LicenseScanner(LICENSE_RULES)
     for text in (BSD_2 + BSD_3, BSD_3 + BSD_2):
         assert scanner.licenses(text) == {"BSD-2-Clause": 3, "BSD-3-Clause": 4}
+
+
+@pytest.mark.parametrize("text, name", [
+    ("This project is licensed under the MIT License.", "MIT"),
+    ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", "MIT"),
+    ("The source code is released under the terms of the GNU Lesser General Public License v3.0.", "LGPL-3.0"),
+    ("Distributed under the GNU GPLv3.", "GPL-3.0"),
+    ("// SPDX-License-Identifier: AGPL-3.0-or-later\nint x;", "AGPL-3.0-or-later"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", "MPL-2.0"),
+    ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use, "
+     "compile, sell, or\ndistribute this software, either in source code form or as a compiled\nbinary, for any purpose, commercial "
+     "or non-commercial, and by any\nmeans.", "Unlicense"),
+    ("ISC License\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+     "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", "ISC"),
+    ("The GNU General Public License is a free, copyleft license for\nsoftware and other kinds of works.\n" + GPL, "GPL-3.0"),
+    (BSD_3.replace("the copyright holder", "Example Org"), "BSD-3-Clause"),
+    ("This project is not licensed under the MIT License.", None),
+    ("It was released under the MIT License until 2019.", None),
+])
+def test_common_licences(text, name):
+    # The texts around the notices are made up.
+    assert set(LicenseScanner(LICENSE_RULES).licenses(text)) == ({name} if name else set())
