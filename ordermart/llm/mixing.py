@@ -62,6 +62,7 @@ def _dealt(draws: DataFrame, depth: int, seed: int) -> DataFrame:
 def mix_sources(
     docs: DataFrame, *, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most_passes: int = 2, depth: int = 4,
     docs_per_block: int = 64, seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    keep_columns: bool = False,
 ) -> DataFrame:
     """``(id, source, size, source_size, target, draws)`` for every row of ``docs``.
 
@@ -70,9 +71,12 @@ def mix_sources(
     which to sort the shard. No document is taken more than ``most_passes``
     times. Sizes count words. Documents without words belong to the mix like
     any other and change no share. Equal inputs give equal mixes.
+    Rows without an id are told apart by their text. With ``keep_columns``, the
+    result is every row of ``docs`` with all its columns and ``draws``.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"))
-    rows = stored(rows, "sizes")
+    key = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(seed), text_col)).otherwise(F.xxhash64(F.lit(seed), id_col))
+    each = [F.col(id_col).alias("id"), F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"), key.alias("key")]
+    rows = stored(docs.select(*each), "sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
     sources = source_targets(sources, weights, share, most_passes)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -83,9 +87,13 @@ def mix_sources(
         "sources",
     )
     same = F.col("d.source").eqNullSafe(F.col("s.source"))
-    placed = rows.alias("d").join(sources.alias("s"), same).select(
-        "d.*", "source_size", "target", "_passes", "_rest", F.pmod(F.xxhash64(F.lit(seed), "id"), F.col("_blocks")).alias("block")
-    )
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return rows.alias("d").join(sources.alias("s"), same).select(
+            "d.*", "source_size", "target", "_passes", "_rest", F.pmod("key", F.col("_blocks")).alias("block")
+        )
+
+    placed = in_blocks(rows)
 
     blocks = placed.groupBy("source", "block").agg(
         F.sum("size").alias("words"), F.first("_passes").alias("_passes"), F.first("_rest").alias("_rest")
@@ -95,28 +103,30 @@ def mix_sources(
     blocks = stored(blocks.withColumn("_left", F.col("_rest") - before).drop("_rest"), "blocks")
     cut = blocks.where((F.col("_left") > 0) & (F.col("_left") < F.col("words"))).select("source", "block", "_left")
 
-    # In the one block that is only partly drawn, the largest documents that still fit are taken first.
-    inside = placed.alias("d").join(cut.alias("s"), same & (F.col("d.block") == F.col("s.block"))).groupBy("d.source", "d.block", "_left").agg(
-        F.sort_array(F.collect_list(F.struct("size", "id")), asc=False).alias("_docs")
-    )
+    # In the one block that is only partly drawn, the largest documents that still fit are taken first, repeated rows together.
+    inside = placed.alias("d").join(cut.alias("s"), same & (F.col("d.block") == F.col("s.block")))
+    inside = inside.groupBy("d.source", "d.block", "_left", "key").agg(F.sum("size").alias("size"))
+    inside = inside.groupBy("source", "block", "_left").agg(F.sort_array(F.collect_list(F.struct("size", "key")), asc=False).alias("_docs"))
     taken = F.aggregate(
         "_docs",
-        F.struct(F.col("_left").alias("left"), F.slice(F.transform("_docs", lambda d: d["id"]), 1, 0).alias("ids")),
+        F.struct(F.col("_left").alias("left"), F.slice(F.transform("_docs", lambda d: d["key"]), 1, 0).alias("keys")),
         lambda now, d: F.when(d["size"] <= now["left"], F.struct(
-            (now["left"] - d["size"]).alias("left"), F.concat(now["ids"], F.array(d["id"])).alias("ids"))).otherwise(now),
+            (now["left"] - d["size"]).alias("left"), F.concat(now["keys"], F.array(d["key"])).alias("keys"))).otherwise(now),
     )
-    part = inside.select("source", "block", taken["ids"].alias("only"))
+    part = inside.select("source", "block", taken["keys"].alias("only"))
 
     drawn = blocks.where("_passes > 0").select("source", "block", F.explode(F.sequence(F.lit(1), F.col("_passes"))).alias("pass"))
     drawn = drawn.union(blocks.where("_left > 0").select("source", "block", F.lit(0).alias("pass")))
     dealt = _dealt(drawn, depth, seed).groupBy("source", "block").agg(F.collect_list(F.struct("pass", "shard")).alias("_dealt"))
     dealt = dealt.alias("d").join(part.alias("s"), same & (F.col("d.block") == F.col("s.block")), "left").select("d.*", "only")
 
+    if keep_columns:
+        placed = in_blocks(docs.select(*each, F.struct("*").alias("row")))
     both = placed.alias("d").join(dealt.alias("s"), same & (F.col("d.block") == F.col("s.block")), "left")
-    mine = F.filter("_dealt", lambda x: (x["pass"] > 0) | F.col("only").isNull() | F.array_contains("only", F.col("id")))
+    mine = F.filter("_dealt", lambda x: (x["pass"] > 0) | F.col("only").isNull() | F.array_contains("only", F.col("key")))
     draws = F.transform(mine, lambda x: F.struct(
-        x["shard"].alias("shard"), F.xxhash64(F.lit(seed), F.col("id"), x["pass"]).alias("place")))
-    return both.select(
-        F.col("id").alias(id_col), F.col("d.source").alias(source_col), "size", "source_size", "target",
-        F.coalesce(draws, F.expr("array()").cast("array<struct<shard:int,place:bigint>>")).alias("draws"),
-    )
+        x["shard"].alias("shard"), F.xxhash64(F.lit(seed), F.col("key"), x["pass"]).alias("place")))
+    draws = F.coalesce(draws, F.expr("array()").cast("array<struct<shard:int,place:bigint>>")).alias("draws")
+    if keep_columns:
+        return both.select("row.*", draws)
+    return both.select(F.col("id").alias(id_col), F.col("d.source").alias(source_col), "size", "source_size", "target", draws)
