@@ -31,6 +31,7 @@ WORDS = {
 }
 SYMBOL = {word: kind for kind, words in WORDS.items() for word in words.split()}
 STEM_SIZES = (4, 5, 6)
+AROUND_WORDS = ".,;:!?\"'()*#$%&"
 CLAUSE_END = re.compile(r"[.!?;:\n]\s")
 #: What a clause can end up with, from the most to the least serious.
 MATCHES = ("aimed threat", "aimed insult", "insult", "threat", "denied", "reported")
@@ -80,14 +81,14 @@ class ToxicGrammar:
     def _symbol(self, word: str) -> str | None:
         if word[:4] in self.stems or word[:5] in self.stems or word[:6] in self.stems:
             return "insult"
-        return SYMBOL.get(word.strip(".,;:!?\"'()*#$%&"))
+        return SYMBOL.get(word.strip(AROUND_WORDS))
 
     def features(self, text: str | None) -> np.ndarray:
         """How many clauses ended up with each kind of match, on a logarithmic scale, and a constant."""
         found: Counter[str] = Counter()
         text = (text or "").lower()
         heads = self.heads
-        if not any(w[:4] in heads or w[0] in "\"'(" for w in text.split()):
+        if not any(w[:4] in heads or w.strip(AROUND_WORDS)[:4] in heads for w in text.split()):
             text = ""  # no clause can match
         for clause in CLAUSE_END.split(text):
             symbols = [s for s in map(self._symbol, clause.split()) if s]

@@ -5,6 +5,7 @@ The labelled texts come from the test tables; the others are made up for the tes
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +42,9 @@ def test_odd_texts(spark):
 ])
 def test_clauses(symbols, match):
     assert clause_match(symbols) == match
+
+
+@pytest.mark.parametrize("text", ["you are an *idiot*", "#scum", "$trash$ people", "...moron", "(\"loser\")"])
+def test_insults_between_punctuation(text):
+    grammar = learn_grammar(pd.DataFrame({"text": [], "label": []}))
+    assert grammar.score(text) > grammar.score("a fine day")
