@@ -6,10 +6,13 @@ returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import language_model
+from ordermart.llm.collocations import collocations
 from ordermart.llm.decontamination import find_benchmark_items
 from ordermart.llm.fingerprint import compare_with_edited
 from ordermart.llm.labelled import labelled_sample
@@ -22,6 +25,7 @@ from ordermart.llm.quality_network import QualityNetwork, learn_network, score_q
 from ordermart.llm.toxic_grammar import learn_grammar, score_toxicity
 from ordermart.llm.url_examples import labelled_urls
 from ordermart.llm.url_filter import example_table, judge_urls, learn_url_classifier
+from ordermart.llm.word_bpe import WordBpe, encode_texts
 from ordermart.sources.tables import read_table
 
 URL_RULES = (
@@ -116,3 +120,23 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("plain_spans", 256).alias("base_sha256"), "spans"
     )
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to.
+
+    ``vocabulary`` is the path of a word-end BPE file, by default the one in the
+    folder that ``TOKENIZER_DIR`` names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = encode_texts(read_table(spark, tables_dir, "documents"), WordBpe(path))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words."""
+    return collocations(read_table(spark, tables_dir, "documents"))
