@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import compress
 from zlib import crc32
 
 import numpy as np
@@ -18,30 +19,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.storage import Sieve, stored
+from ordermart.llm.words import mix, word_hashes
 
 #: Scores are shares of a million.
 UNIT = 1_000_000
 #: Phrases that a worker counts before it passes the counts on.
-_HELD = 400_000
+_HELD = 300_000
+#: Bytes of text that a worker splits at once.
+_TOGETHER = 1 << 19
 _SALTS = 256
 #: No word holds a full stop, so one stands for every break between pieces.
 _BREAKS = bytes.maketrans(b",;:!?\n\v\f\r", b"." * 9)
+_STOP = word_hashes(".")[0]
 
 
-def _words(text: bytes) -> list[bytes]:
-    """The words of a text in lower case (A-Z only), with a full stop between pieces."""
-    return text.lower().translate(_BREAKS).replace(b".", b" . ").split()
+def _prepared(text: bytes) -> bytes:
+    """A text in lower case (A-Z only), with a full stop as a word of its own between pieces."""
+    return text.lower().translate(_BREAKS).replace(b".", b" . ")
 
 
-def _slots(lang: bytes, phrases: list[bytes]) -> np.ndarray:
-    """The value of each phrase in a sieve, the same as :func:`_sieve` computes."""
-    start = crc32(lang + b" ")
-    return np.fromiter((crc32(p, start) for p in phrases), np.uint64, len(phrases)) << np.uint64(32)
+def _values(lang: str, hashes: list[np.ndarray]) -> np.ndarray:
+    """One value for each phrase of a language, from the hashes of its first, second, ... words."""
+    out = np.full(len(hashes[0]), crc32(lang.encode()), np.uint64)
+    for h in hashes:
+        out = mix(out * np.uint64(3) + h)
+    return out
 
 
-def _sieve(phrases: DataFrame) -> Sieve:
-    value = F.shiftleft(F.crc32(F.concat_ws(" ", "lang", "phrase")), 32)
-    return Sieve(phrases.select(value.alias("value")), "value")
+def _sieve(phrases: DataFrame, length: int) -> Sieve:
+    """A sieve of the given phrases of ``length`` words."""
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = batch.to_pandas()
+            for lang, own in table.groupby("lang")["phrase"]:
+                hashes = word_hashes(" ".join(own)).reshape(-1, length)
+                yield pa.record_batch({"value": pa.array(_values(lang, list(hashes.T)).view(np.int64))})
+
+    return Sieve(phrases.where("phrase != ''").select("lang", "phrase").mapInArrow(values, "value long"), "value")
 
 
 def _counts(docs: DataFrame, length: int, least: int, words: Sieve | None = None, parts: Sieve | None = None) -> DataFrame:
@@ -52,49 +67,53 @@ def _counts(docs: DataFrame, length: int, least: int, words: Sieve | None = None
     words also yield the empty phrase with the number of all words.
     """
 
+    def phrases(lang: str, text: bytes) -> Iterator[bytes]:
+        found = text.split()
+        if length == 1 or len(found) < length:
+            return iter(found if length == 1 else ())
+        hashes = word_hashes(text.decode())
+        wanted = words.passes(_values(lang, [hashes])) & (hashes != _STOP)
+        wanted = np.logical_and.reduce([wanted[k:len(found) - length + 1 + k] for k in range(length)])
+        if parts is not None:
+            pairs = parts.passes(_values(lang, [hashes[:-1], hashes[1:]]))
+            wanted &= pairs[:-1] | pairs[1:]
+        return map(b" ".join, compress(zip(*[found[k:] for k in range(length)]), wanted.tolist()))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, Counter] = defaultdict(Counter)
-        frequent: dict[bytes, dict[bytes, bytes]] = defaultdict(dict)
-
-        def known(lang: bytes, text: list[bytes]) -> list[bytes]:
-            own = frequent[lang]
-            new = list(set(text).difference(own))
-            if new:
-                if len(own) > _HELD:
-                    own.clear()
-                    new = list(set(text))
-                own.update((w, w if passed else b".") for w, passed in zip(new, words.passes(_slots(lang, new))))
-            return [own[w] for w in text]
+        waiting: dict[str, list[bytes]] = defaultdict(list)
+        held: dict[str, Counter] = defaultdict(Counter)
 
         def passed_on() -> Iterator[pa.RecordBatch]:
             for lang, counts in held.items():
-                phrases = [p for p in counts if b"." not in p]
-                if parts is not None:
-                    first = parts.passes(_slots(lang, [p[:p.rindex(b" ")] for p in phrases]))
-                    last = parts.passes(_slots(lang, [p[p.index(b" ") + 1:] for p in phrases]))
-                    phrases = [p for p, wanted in zip(phrases, first | last) if wanted]
-                n = [counts[p] for p in phrases]
+                counts.pop(b".", None)
                 if length == 1:
-                    phrases, n = [*phrases, b""], [*n, sum(n)]
+                    counts[b""] = sum(counts.values())
                 yield pa.record_batch({
-                    "lang": pa.array([lang] * len(phrases), pa.binary()).cast(pa.string()),
-                    "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                    "n": pa.array(n, pa.int64()),
+                    "lang": pa.array([lang] * len(counts), pa.string()),
+                    "phrase": pa.array(list(counts), pa.binary()).cast(pa.string()),
+                    "n": pa.array(list(counts.values()), pa.int64()),
                 })
             held.clear()
 
+        def counted(lang: str) -> Iterator[pa.RecordBatch]:
+            held[lang].update(phrases(lang, b" . ".join(waiting.pop(lang))))
+            if sum(map(len, held.values())) > _HELD:
+                yield from passed_on()
+
+        size: Counter = Counter()
         for batch in batches:
-            for lang, text in zip(*(batch[c].cast(pa.binary()).to_pylist() for c in ("lang", "text"))):
-                found = _words(text)
-                if words is not None:
-                    found = known(lang, found)
-                held[lang].update(found if length == 1 else map(b" ".join, zip(*[found[k:] for k in range(length)])))
-                if sum(map(len, held.values())) > _HELD:
-                    yield from passed_on()
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+                waiting[lang].append(_prepared(text))
+                size[lang] += len(text)
+                if size[lang] > _TOGETHER:
+                    size[lang] = 0
+                    yield from counted(lang)
+        for lang in list(waiting):
+            yield from counted(lang)
         yield from passed_on()
 
-    counted = docs.mapInArrow(count, "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where((F.col("a") >= least) | (F.col("phrase") == ""))
+    found = docs.mapInArrow(count, "lang string, phrase string, n long")
+    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where((F.col("a") >= least) | (F.col("phrase") == ""))
 
 
 def _scored(phrases: DataFrame, counted: DataFrame) -> DataFrame:
@@ -157,7 +176,7 @@ def collocations(docs: DataFrame, *, least: int = 10, percent: int = 50, keep: i
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     words = stored(_counts(rows, 1, least), "phrases")
-    frequent = _sieve(words)
+    frequent = _sieve(words, 1)
     pairs = stored(_counts(rows, 2, least, frequent), "phrases").where("phrase != ''")
     counted = words.union(pairs)
     pairs = stored(_scored(pairs, counted).withColumn("bound", F.expr(f"(cast({UNIT} as decimal(38,0)) * a) div l")), "pairs")
@@ -167,12 +186,12 @@ def collocations(docs: DataFrame, *, least: int = 10, percent: int = 50, keep: i
         frontier = reached.join(grown, ["lang", "phrase"], "left_anti")
         if frontier.isEmpty():
             break
-        new = _scored(_counts(rows, 3, least, frequent, _sieve(frontier)), counted)
+        new = _scored(_counts(rows, 3, least, frequent, _sieve(frontier, 2)), counted)
         triples = stored(new if triples is None else new.union(triples).distinct(), "phrases")
         grown = reached
         level = _level(_surviving(grown, triples, percent), "score", keep)
     if triples is None:
         triples = pairs.drop("bound")
     total = words.where("phrase = ''").select("lang", F.col("a").alias("n"))
-    best = _best(_surviving(grown, triples, percent), keep)
+    best = _best(_surviving(grown, triples, percent).join(level, "lang").where("score >= level").drop("level"), keep)
     return best.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
