@@ -388,3 +388,21 @@ def validation_suite(spark: SparkSession, tables_dir: str, out_folder: str | Non
 def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed order file: lines, lines landing over a week after their order date, largest delay."""
     return quality.late_lines(_wh(spark, tables_dir).stg_orders)
+
+
+def load_rejects_with_line_numbers(spark: SparkSession, tables_dir: str, store_folder: str | None = None) -> DataFrame:
+    """Load the delivered file texts and return the malformed lines that were kept out, for their owner to mend.
+
+    All other records go to the raw tables under ``store_folder``, a fresh folder by default.
+    """
+    from functools import reduce
+
+    from ordermart.schemas import ENTITIES
+    from ordermart.session import run_folder
+    from ordermart.sources.loader import RawStore, load_file_texts, read_rejects
+    from ordermart.sources.tables import read_table
+
+    store = RawStore(store_folder or run_folder(spark, "deliveries"))
+    load_file_texts(spark, store, read_table(spark, tables_dir, "landed_file_texts"))
+    rejects = reduce(DataFrame.unionByName, [read_rejects(spark, store, spec) for spec in ENTITIES])
+    return rejects.select("table_name", F.col("source_file_name").alias("file_name"), "line_number", F.col("record").alias("record_text"))

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ordermart.schemas import ENTITIES, ENTITY_BY_TABLE, EntitySpec
-from ordermart.sources.csv_scan import read_lines, tolerant_load
-from ordermart.sources.landing import route_files
+from ordermart.sources.csv_records import records_of
+from ordermart.sources.csv_scan import read_records, tolerant_load
+from ordermart.sources.landing import route_files, route_table
 from ordermart.sources.store import list_dir, path_exists
 
 LEDGER_SCHEMA = StructType([
@@ -90,8 +91,8 @@ def read_raw(spark: SparkSession, store: RawStore, spec: EntitySpec) -> DataFram
 
 
 def read_rejects(spark: SparkSession, store: RawStore, spec: EntitySpec) -> DataFrame:
-    """Quarantined records of committed loads: file, raw record text and reason."""
-    schema = "source_file_name string, record string, reason string"
+    """Quarantined records of committed loads: file, line number, text of that line and reason."""
+    schema = "source_file_name string, line_number long, record string, reason string"
     committed = [r.load_id for r in read_ledger(spark, store).where(F.col("table_name") == spec.table).select("load_id").distinct().collect()]
     paths = [f"{store.rejects(spec.table)}/load_id={lid}" for lid in committed if path_exists(spark, f"{store.rejects(spec.table)}/load_id={lid}")]
     if not paths:
@@ -123,13 +124,37 @@ def load_files(
     paths = sorted(r.file_path for r in pending.select("file_path").collect())
     if not paths:
         return None
-    lines = read_lines(spark, landing_root, paths)
-    arrivals = pending.select(F.col("file_path").alias("source_file_name"), F.col("landed_at").cast("timestamp_ntz").alias("load_ts"))
-    typed, bad = tolerant_load(lines, spec)
+    return _load_records(spark, store, spec, paths, read_records(spark, landing_root, paths), pending, load_time)
+
+
+def _load_records(
+    spark: SparkSession, store: RawStore, spec: EntitySpec, paths: list[str], records: DataFrame, files: DataFrame, load_time: dt.datetime
+) -> DataFrame:
+    """Convert the records of the given files and commit them with their rejects as one load."""
+    arrivals = files.select(F.col("file_path").alias("source_file_name"), F.col("landed_at").cast("timestamp_ntz").alias("load_ts"))
+    typed, bad = tolerant_load(records, spec)
     good = typed.join(arrivals, "source_file_name", "left").select(*spec.field_names, "load_ts", "source_file_name")
     return commit_load(spark, store, spec, paths, good, bad, load_time)
 
 
+def load_file_texts(spark: SparkSession, store: RawStore, texts: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+    """Load delivered CSV files given as whole texts, each once; return the full ledger.
+
+    ``texts`` has ``file_path``, ``landed_at`` and ``content``. Paths select the raw
+    table as in a landing folder; other files are ignored.
+    """
+    when = load_time or dt.datetime.now()
+    routed = texts.withColumn("table_name", route_table(F.col("file_path")))
+    for spec in ENTITIES:
+        done = read_ledger(spark, store).where(F.col("table_name") == spec.table).select(F.col("file_name").alias("file_path"))
+        pending = routed.where(F.col("table_name") == spec.table).join(done, "file_path", "left_anti")
+        paths = sorted(r.file_path for r in pending.select("file_path").distinct().collect())
+        if paths:
+            records = records_of(pending.withColumnRenamed("file_path", "source_file_name"), F.col("content"))
+            _load_records(spark, store, spec, paths, records, pending.select("file_path", "landed_at").distinct(), when)
+    return read_ledger(spark, store).select(*LEDGER_COLUMNS)
+
+
 def commit_load(
     spark: SparkSession,
     store: RawStore,
