@@ -79,6 +79,21 @@ def run_candidates(source: DataFrame, spec: HistorySpec, run_columns: tuple[str,
     return _expand(cand, spec, *run_columns)
 
 
+def accepted_candidates(
+    prior: DataFrame | None, source: DataFrame, spec: HistorySpec, run_columns: tuple[str, ...] = RUN_COLUMNS
+) -> DataFrame:
+    """The candidates of the runs in ``source`` that open a version, given each key's latest time so far (``_prior``)."""
+    cand = run_candidates(source, spec, run_columns)
+    if prior is not None:
+        cand = cand.join(prior, spec.key, "left")
+    else:
+        cand = cand.withColumn("_prior", F.lit(None).cast("timestamp_ntz"))
+    order = list(run_columns) or [F.lit(0)]
+    before = Window.partitionBy(spec.key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.greatest(F.col("_prior"), F.max(spec.changed_at).over(before))
+    return cand.withColumn("_prev", prev).where(F.col("_prev").isNull() | (F.col(spec.changed_at) > F.col("_prev")))
+
+
 def apply_runs(
     history: DataFrame | None,
     source: DataFrame,
@@ -98,18 +113,8 @@ def apply_runs(
     windows stay small even for a very hot key; the history is joined to the
     accepted versions by key only.
     """
-    cand = run_candidates(source, spec, run_columns)
-    if history is not None:
-        prior = history.groupBy(spec.key).agg(F.max("valid_from").alias("_prior"))
-        cand = cand.join(prior, spec.key, "left")
-    else:
-        cand = cand.withColumn("_prior", F.lit(None).cast("timestamp_ntz"))
-    order = list(run_columns) or [F.lit(0)]
-    before = Window.partitionBy(spec.key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.greatest(F.col("_prior"), F.max(spec.changed_at).over(before))
-    accepted = cand.withColumn("_prev", prev).where(
-        F.col("_prev").isNull() | (F.col(spec.changed_at) > F.col("_prev"))
-    )
+    prior = None if history is None else history.groupBy(spec.key).agg(F.max("valid_from").alias("_prior"))
+    accepted = accepted_candidates(prior, source, spec, run_columns)
     by_time = Window.partitionBy(spec.key).orderBy(spec.changed_at)
     opened = accepted.select(
         spec.key,

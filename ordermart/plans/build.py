@@ -3,11 +3,12 @@
 Layout under one root folder:
 
 * ``raw/``, ``rejects/``, ``ledger/``: the raw tables and load ledger;
-* ``history/customers``, ``history/menu_items``: the type-2 histories, each
-  version stored with the set of source files already applied;
+* ``history/customers``, ``history/menu_items``: the type-2 histories, one
+  folder per run with the versions that it opened;
+* ``cycles/``: one entry for each finished cycle of the production loop;
 * ``tables/<name>``: dimensions, fact and semantic views.
 
-Every table is replaced by publishing a new version (see
+Every other table is replaced by publishing a new version (see
 :mod:`ordermart.sources.store`), so a failed step leaves the previously
 published tables readable and rebuilding without new raw rows republishes
 identical data.
@@ -16,18 +17,20 @@ identical data.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import staging
-from ordermart.operators.history import CUSTOMER_HISTORY, MENU_ITEM_HISTORY, RUN_COLUMNS, HistorySpec, apply_runs
+from ordermart.operators.history import CUSTOMER_HISTORY, MENU_ITEM_HISTORY, RUN_COLUMNS, HistorySpec
 from ordermart.plans.warehouse import Warehouse
-from ordermart.schemas import ENTITIES, LANDED_TABLE
+from ordermart.schemas import CUSTOMERS, ENTITIES, LANDED_TABLE, MENU_ITEMS, EntitySpec
+from ordermart.sources.history_log import HistoryLog
 from ordermart.sources.landing import route_files
-from ordermart.sources.loader import RawStore, load_landed_rows, read_raw
-from ordermart.sources.store import VersionedDataset, VersionedTable
+from ordermart.sources.loader import RawStore, committed_loads, load_landed_rows, read_raw
+from ordermart.sources.store import VersionedTable, matching_paths
 from ordermart.sources.tables import read_table
 
 DIMENSIONS = ("dim_customer", "dim_menu_item", "dim_restaurant", "dim_date")
@@ -43,8 +46,16 @@ class WarehouseStore:
     def raw(self) -> RawStore:
         return RawStore(self.root)
 
-    def history(self, name: str) -> VersionedDataset:
-        return VersionedDataset(self.spark, f"{self.root}/history/{name}")
+    def history(self, name: str, spec: HistorySpec) -> HistoryLog:
+        return HistoryLog(self.spark, f"{self.root}/history/{name}", spec)
+
+    @property
+    def customers(self) -> HistoryLog:
+        return self.history("customers", CUSTOMER_HISTORY)
+
+    @property
+    def menu_items(self) -> HistoryLog:
+        return self.history("menu_items", MENU_ITEM_HISTORY)
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/tables/{name}")
@@ -61,22 +72,16 @@ def load_from_landed(
         load_landed_rows(spark, store.raw, spec, landed, routed.where(F.col("table_name") == spec.table), when)
 
 
-def apply_pending_runs(store: WarehouseStore, name: str, staged: DataFrame, spec: HistorySpec, one_run: bool) -> DataFrame:
-    """Apply source files not yet in the stored history; publish a version if any were.
+def apply_new_loads(store: WarehouseStore, log: HistoryLog, entity: EntitySpec, stage: Callable[[DataFrame], DataFrame], one_run: bool) -> DataFrame:
+    """Add the loads that no history run has read yet to a stored history; return the history.
 
-    ``one_run`` treats all pending rows as a single run (a production cycle);
-    otherwise every file is its own run, in load order.
+    Only those loads' folders are read. ``one_run`` treats them as a single run (a
+    production cycle); otherwise every file is its own run, in load order.
     """
-    spark = store.spark
-    current = store.history(name).read()
-    applied = current["applied"] if current else spark.createDataFrame([], "source_file_name string")
-    pending = staged.join(applied, "source_file_name", "left_anti")
-    if pending.isEmpty():
-        return current["versions"] if current else apply_runs(None, pending, spec)
-    versions = apply_runs(current["versions"] if current else None, pending, spec, () if one_run else RUN_COLUMNS)
-    now_applied = applied.unionByName(pending.select("source_file_name").distinct())
-    store.history(name).publish({"versions": versions, "applied": now_applied})
-    return store.history(name).read()["versions"]
+    new = sorted(set(committed_loads(store.spark, store.raw, entity)) - log.inputs())
+    if new or not log.runs():
+        log.append_run(stage(read_raw(store.spark, store.raw, entity, new)), new, () if one_run else RUN_COLUMNS)
+    return log.versions()
 
 
 def build(store: WarehouseStore, one_run_per_cycle: bool = False) -> DataFrame:
@@ -86,8 +91,8 @@ def build(store: WarehouseStore, one_run_per_cycle: bool = False) -> DataFrame:
     """
     spark = store.spark
     raw = {spec.table: read_raw(spark, store.raw, spec) for spec in ENTITIES}
-    cust = apply_pending_runs(store, "customers", staging.stage_customers(raw["raw_customers"]), CUSTOMER_HISTORY, one_run_per_cycle)
-    items = apply_pending_runs(store, "menu_items", staging.stage_menu_items(raw["raw_menu_items"]), MENU_ITEM_HISTORY, one_run_per_cycle)
+    cust = apply_new_loads(store, store.customers, CUSTOMERS, staging.stage_customers, one_run_per_cycle)
+    items = apply_new_loads(store, store.menu_items, MENU_ITEMS, staging.stage_menu_items, one_run_per_cycle)
     wh = Warehouse(raw, customer_history=cust, menu_item_history=items)
     for name in DIMENSIONS:
         store.table(name).publish(getattr(wh, name))
@@ -103,6 +108,17 @@ def build(store: WarehouseStore, one_run_per_cycle: bool = False) -> DataFrame:
     return store.table("fact_orders").read()
 
 
-def customer_history(store: WarehouseStore) -> DataFrame | None:
-    current = store.history("customers").read()
-    return None if current is None else current["versions"]
+def run_cycles(store: WarehouseStore, tables_dir: str, cutoffs: list[dt.datetime]) -> None:
+    """One production cycle per cutoff: load the files landed by then, run the histories once, rebuild and publish.
+
+    A finished cycle is noted last. After a stop, call this again: finished cycles are
+    skipped, and the one that was stopped goes on from the last thing it completed.
+    """
+    spark = store.spark
+    manifest = read_table(spark, tables_dir, "landed_files")
+    finished = len(matching_paths(spark, f"{store.root}/cycles/cycle=*/_SUCCESS"))
+    for number, cutoff in enumerate(sorted(cutoffs)[finished:], finished + 1):
+        load_from_landed(spark, tables_dir, store, manifest.where(F.col("landed_at") <= F.lit(cutoff)))
+        build(store, one_run_per_cycle=True)
+        entry = spark.createDataFrame([(number, cutoff)], "number int, cutoff timestamp_ntz").coalesce(1)
+        entry.write.mode("overwrite").parquet(f"{store.root}/cycles/cycle={number:06d}")

@@ -294,30 +294,23 @@ def menu_item_history_run(spark: SparkSession, tables_dir: str, cutoff=None) ->
     return _history_run(spark, _wh(spark, tables_dir).stg_menu_items, MENU_ITEM_HISTORY, "menu-item-history-run", cutoff)
 
 
-def ingest_and_build_cycle(spark: SparkSession, tables_dir: str, cutoffs: list | None = None) -> DataFrame:
+def ingest_and_build_cycle(spark: SparkSession, tables_dir: str, cutoffs: list | None = None, store_folder: str | None = None) -> DataFrame:
     """The production loop: per cutoff, load newly landed files, one history run, rebuild.
 
     Default cutoffs split the landing period in three; the last is the
-    latest arrival. Returns the customer history after the last cycle.
+    latest arrival. Returns the customer history after the last cycle. Called again
+    with the same ``store_folder`` (a fresh one by default), it goes on after a stop.
     """
-    from ordermart.plans.build import build, customer_history, load_from_landed
+    from ordermart.plans.build import run_cycles
     from ordermart.sources.tables import read_table
 
-    manifest = read_table(spark, tables_dir, "landed_files")
     if cutoffs is None:
-        b = manifest.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
+        b = read_table(spark, tables_dir, "landed_files").agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
         step = (b.hi - b.lo) / 3
         cutoffs = [b.lo + step, b.lo + 2 * step, b.hi]
-    store = _store(spark, "cycle")
-    previous = None
-    for cutoff in cutoffs:
-        window = F.col("landed_at") <= F.lit(cutoff)
-        if previous is not None:
-            window = window & (F.col("landed_at") > F.lit(previous))
-        load_from_landed(spark, tables_dir, store, manifest.where(window))
-        build(store, one_run_per_cycle=True)
-        previous = cutoff
-    return customer_history(store)
+    store = WarehouseStore(spark, store_folder) if store_folder else _store(spark, "cycle")
+    run_cycles(store, tables_dir, cutoffs)
+    return store.customers.versions()
 
 
 # Validation suite -----------------------------------------------------------

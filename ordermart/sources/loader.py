@@ -3,19 +3,22 @@
 Each load of a raw table writes its rows to ``raw/<table>/load_id=<id>`` and
 then one ledger entry per file to ``ledger/load_id=<id>``. Readers see a
 load only once its ledger entries exist, so a load stopped between the two
-writes is invisible; its retry takes the same files, gets the same load id
-(a hash of table and paths) and overwrites its own folders. A file already
-in the ledger is never loaded again, whichever job offers it: the batch
-loader and the stream share the ledger.
+writes stays invisible, and its files are taken by the next load.
+
+A file already in the ledger is not loaded again, whichever job offers it: the
+batch loader and the stream share the ledger. Loaders need no lock. If two of
+them load a file at the same time, both commit, and the entry with the earlier
+load time wins, then the smaller load id. Every reader applies that rule, so the
+file's rows count once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -23,7 +26,7 @@ from ordermart.schemas import ENTITIES, ENTITY_BY_TABLE, EntitySpec
 from ordermart.sources.csv_records import records_of
 from ordermart.sources.csv_scan import read_records, tolerant_load
 from ordermart.sources.landing import route_files, route_table
-from ordermart.sources.store import list_dir, path_exists
+from ordermart.sources.store import matching_paths
 
 LEDGER_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -34,6 +37,13 @@ LEDGER_SCHEMA = StructType([
     StructField("last_load_time", TimestampNTZType()),
 ])
 
+REJECT_SCHEMA = StructType([
+    StructField("source_file_name", StringType()),
+    StructField("line_number", LongType()),
+    StructField("record", StringType()),
+    StructField("reason", StringType()),
+])
+
 LEDGER_COLUMNS = ["table_name", "file_name", "status", "row_count", "last_load_time"]
 
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
@@ -56,53 +66,60 @@ class RawStore:
         return f"{self.root}/ledger"
 
 
-def _committed_dirs(spark: SparkSession, folder: str) -> list[str]:
-    """Sub-folders whose write job committed (Spark wrote ``_SUCCESS`` last)."""
-    return [
-        f"{folder}/{name}"
-        for name, is_dir in list_dir(spark, folder)
-        if is_dir and name.startswith("load_id=") and path_exists(spark, f"{folder}/{name}/_SUCCESS")
-    ]
+def _ledger_entries(spark: SparkSession, store: RawStore) -> DataFrame:
+    """Every committed ledger entry with its ``load_id``, and its ``place`` among the loads of the same file.
+
+    Spark writes ``_SUCCESS`` last, so a folder that has it is complete.
+    """
+    dirs = [path.rsplit("/", 1)[0] for path in matching_paths(spark, f"{store.ledger}/load_id=*/_SUCCESS")]
+    if dirs:
+        load_id = F.regexp_extract(F.col("_metadata.file_path"), r"load_id=([^/]+)", 1)
+        entries = spark.read.schema(LEDGER_SCHEMA).parquet(*dirs).withColumn("load_id", load_id)
+    else:
+        entries = spark.createDataFrame([], StructType(LEDGER_SCHEMA.fields + [StructField("load_id", StringType())]))
+    first = Window.partitionBy("table_name", "file_name").orderBy("last_load_time", "load_id")
+    return entries.withColumn("place", F.row_number().over(first))
 
 
 def read_ledger(spark: SparkSession, store: RawStore) -> DataFrame:
-    """Every committed ledger entry, with the ``load_id`` of its load."""
-    dirs = _committed_dirs(spark, store.ledger)
-    if not dirs:
-        return spark.createDataFrame([], StructType(LEDGER_SCHEMA.fields + [StructField("load_id", StringType())]))
-    return spark.read.schema(LEDGER_SCHEMA).parquet(*dirs).withColumn(
-        "load_id", F.regexp_extract(F.col("_metadata.file_path"), r"load_id=([^/]+)", 1)
-    )
+    """The ledger entry of every loaded file, with the ``load_id`` of the load that counts."""
+    return _ledger_entries(spark, store).where("place = 1").drop("place")
 
 
-def read_raw(spark: SparkSession, store: RawStore, spec: EntitySpec) -> DataFrame:
-    """The raw table: rows of committed loads only."""
-    empty_schema = StructType(
-        [StructField(c.name, c.dataType) for c in spark.range(0).select(*spec.typed_columns_for_schema()).schema.fields]
-        + [StructField("load_ts", TimestampNTZType()), StructField("source_file_name", StringType())]
-    )
-    committed = [r.load_id for r in read_ledger(spark, store).where(F.col("table_name") == spec.table).select("load_id").distinct().collect()]
-    if not committed:
-        return spark.createDataFrame([], empty_schema)
-    paths = [f"{store.raw(spec.table)}/load_id={lid}" for lid in committed if path_exists(spark, f"{store.raw(spec.table)}/load_id={lid}")]
+def _read_loads(spark: SparkSession, store: RawStore, spec: EntitySpec, folder: str, schema: StructType, only: list[str] | None = None) -> DataFrame:
+    """The rows under ``folder`` that committed loads of ``spec`` wrote, each file from one load only."""
+    entries = _ledger_entries(spark, store).where(F.col("table_name") == spec.table)
+    loads = {r.load_id: r.beaten for r in entries.groupBy("load_id").agg(F.max("place").alias("beaten")).collect()}
+    written = {path.rsplit("load_id=", 1)[1]: path for path in matching_paths(spark, f"{folder}/load_id=*")}
+    paths = [written[load_id] for load_id in (loads if only is None else only) if load_id in written]
     if not paths:
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.schema(empty_schema).parquet(*paths)
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*paths)
+    if max(loads.values()) == 1:
+        return rows
+    beaten = entries.where("place > 1").select(F.col("file_name").alias("source_file_name"), F.col("load_id").alias("_load"))
+    rows = rows.withColumn("_load", F.regexp_extract(F.col("_metadata.file_path"), r"load_id=([^/]+)", 1))
+    return rows.join(beaten, ["source_file_name", "_load"], "left_anti").select(schema.names)
 
 
-def read_rejects(spark: SparkSession, store: RawStore, spec: EntitySpec) -> DataFrame:
-    """Quarantined records of committed loads: file, line number, text of that line and reason."""
-    schema = "source_file_name string, line_number long, record string, reason string"
-    committed = [r.load_id for r in read_ledger(spark, store).where(F.col("table_name") == spec.table).select("load_id").distinct().collect()]
-    paths = [f"{store.rejects(spec.table)}/load_id={lid}" for lid in committed if path_exists(spark, f"{store.rejects(spec.table)}/load_id={lid}")]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(F.lit(spec.table).alias("table_name"), "*")
+def committed_loads(spark: SparkSession, store: RawStore, spec: EntitySpec) -> list[str]:
+    """The ids of all committed loads of the entity."""
+    entries = _ledger_entries(spark, store).where(F.col("table_name") == spec.table)
+    return sorted(r.load_id for r in entries.select("load_id").distinct().collect())
 
 
-def _load_id(table: str, paths: list[str]) -> str:
-    h = hashlib.sha1(("\n".join([table, *sorted(paths)])).encode("utf-8")).hexdigest()
-    return h[:20]
+def read_raw(spark: SparkSession, store: RawStore, spec: EntitySpec, loads: list[str] | None = None) -> DataFrame:
+    """The raw table: rows of committed loads only, by default of all of them."""
+    typed = spark.range(0).select(*spec.typed_columns_for_schema()).schema.fields
+    schema = StructType([StructField(c.name, c.dataType) for c in typed]
+                        + [StructField("load_ts", TimestampNTZType()), StructField("source_file_name", StringType())])
+    return _read_loads(spark, store, spec, store.raw(spec.table), schema, loads)
+
+
+def read_rejects(spark: SparkSession, store: RawStore, spec: EntitySpec) -> DataFrame:
+    """Quarantined records of committed loads: file, line number, text of that line and reason."""
+    rows = _read_loads(spark, store, spec, store.rejects(spec.table), REJECT_SCHEMA)
+    return rows.select(F.lit(spec.table).alias("table_name"), "*")
 
 
 def load_files(
@@ -165,12 +182,12 @@ def commit_load(
     load_time: dt.datetime,
 ) -> DataFrame:
     """Write one load: rows, rejects, then one ledger entry per file (last)."""
-    load_id = _load_id(spec.table, paths)
+    load_id = uuid.uuid4().hex
     raw_dir = f"{store.raw(spec.table)}/load_id={load_id}"
     reject_dir = f"{store.rejects(spec.table)}/load_id={load_id}"
-    good.write.mode("overwrite").parquet(raw_dir)
+    good.write.parquet(raw_dir)
     if bad is not None:
-        bad.write.mode("overwrite").parquet(reject_dir)
+        bad.write.parquet(reject_dir)
     loaded = spark.read.parquet(raw_dir).groupBy("source_file_name").agg(F.count(F.lit(1)).alias("_loaded"))
     entries = spark.createDataFrame([(p,) for p in paths], "file_name string").join(
         loaded.withColumnRenamed("source_file_name", "file_name"), "file_name", "left"
@@ -196,7 +213,7 @@ def commit_load(
         .withColumn("last_load_time", F.lit(load_time).cast("timestamp_ntz"))
         .select(*[f.name for f in LEDGER_SCHEMA.fields])
     )
-    entries.coalesce(1).write.mode("overwrite").parquet(f"{store.ledger}/load_id={load_id}")
+    entries.coalesce(1).write.parquet(f"{store.ledger}/load_id={load_id}")
     return spark.read.parquet(f"{store.ledger}/load_id={load_id}")
 
 

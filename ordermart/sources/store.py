@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, found in one listing."""
+    fs, p, _ = _fs(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(p) or []]
+
+
 class VersionedTable:
     """A table stored as numbered, atomically published versions."""
 
@@ -71,40 +77,3 @@ class VersionedTable:
         nxt = max(self._versions(), default=0) + 1
         df.write.parquet(self.version_path(nxt))
         return nxt
-
-
-class VersionedDataset:
-    """Several tables published together as one atomic version.
-
-    Each part is written to ``v=<n>/<part>``; a ``_COMMITTED`` marker written
-    after the last part makes the version visible.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _committed(self) -> list[int]:
-        out = []
-        for name, is_dir in list_dir(self.spark, self.root):
-            m = _VERSION.match(name)
-            if is_dir and m and path_exists(self.spark, f"{self.root}/{name}/_COMMITTED"):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def read(self) -> dict[str, DataFrame] | None:
-        done = self._committed()
-        if not done:
-            return None
-        base = f"{self.root}/v={done[-1]:06d}"
-        return {name: self.spark.read.parquet(f"{base}/{name}") for name, is_dir in list_dir(self.spark, base) if is_dir}
-
-    def publish(self, parts: dict[str, DataFrame]) -> int:
-        done = self._committed()
-        nxt = (done[-1] + 1) if done else 1
-        base = f"{self.root}/v={nxt:06d}"
-        for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
-        fs, p, jvm = _fs(self.spark, f"{base}/_COMMITTED")
-        fs.create(p, True).close()
-        return nxt
