@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.llm.storage import stored
+
 K = 128
 WORDS = 5
 _IDS_PER_RANGE = 4096
@@ -72,11 +74,15 @@ def with_next(docs: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
     gets a copy of the first row of the one below it, so that its last row finds
     its partner there.
     """
-    ranged = docs.withColumn("_range", F.floor(F.col(id_col) / _IDS_PER_RANGE)).withColumn("_copy", F.lit(0))
+    low, high, n = docs.agg(F.min(id_col), F.max(id_col), F.count("*")).first()
+    width = _IDS_PER_RANGE * max(1, ((high or 0) - (low or 0)) // max(n, 1))
+    ranged = docs.withColumn("_range", F.expr(f"{id_col} div {width}L")).withColumn("_copy", F.lit(0))
     ends = ranged.groupBy("_range").agg(F.max(id_col).alias("_top"))
     down = Window.orderBy(F.desc("_range"))
     whole = down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ends = ends.select("_range", F.coalesce(F.lead("_top").over(down), F.first("_top").over(whole)).alias("_next"))
+    # Once stored, it is known to be small, and the join need not shuffle the rows.
+    ends = stored(ends, "range-ends")
     copies = docs.join(ends, F.col(id_col) == F.col("_next")).select(*docs.columns, "_range", F.lit(1).alias("_copy"))
     order = Window.partitionBy("_range").orderBy("_copy", F.desc(id_col))
     following = F.struct(*[F.lead(c).over(order).alias(c) for c in docs.columns])

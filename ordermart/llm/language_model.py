@@ -1,18 +1,17 @@
 """Scoring texts with a bigram language model held in a log-frequency Bloom filter.
 
-The filter stores each word and word pair with its count rounded to a power of
-two: count c is stored as the levels 1 to 1 + floor(log2 c). A count is read by
+The filter stores each word pair with its count rounded to a power of two: count c is stored as the levels 1 to 1 + floor(log2 c). A count is read by
 asking for level 1, 2, ... until one is missing, so a count is never read too
 low, and rarely too high. The filter takes about ten bits an entry and is
 broadcast in parts of bounded size; a model of one part is read in one pass.
 
-Beside the model's score, every text gets the exact score of an additive
-single-word model, whose counts are broadcast in parts too.
+The counts of single words are exact and broadcast in parts too. They smooth the
+pairs, and give every text the score of an additive single-word model besides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,13 +67,13 @@ def _segment_of(gram: np.ndarray, segments: int) -> np.ndarray:
 
 
 def _packed_counts(texts: DataFrame, segments: int) -> DataFrame:
-    """Counts of tokens and pairs within groups of texts: a row for each group and segment, with packed arrays."""
+    """Counts of pairs within groups of texts: a row for each group and segment, with packed arrays."""
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             held: list[np.ndarray] = []
             for rows, group in _groups(batch["text"]):
-                held += [x for t in group for x in (t, pairs(t))]
+                held += [pairs(t) for t in group]
                 if rows.stop < len(batch) and len(held) < 2000:
                     continue
                 value, n = np.unique(np.concatenate(held), return_counts=True)
@@ -186,6 +185,29 @@ def _token_parts(model: LanguageModel, max_tokens: int) -> Iterator[tuple[np.nda
         yield gram[order], part["n"].to_numpy()[order]
 
 
+Step = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
+
+
+def _chained(steps: list[Step]) -> Step:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for step in steps:
+            batches = step(batches)
+        return batches
+
+    return run
+
+
+def next_probability(level: np.ndarray, before: np.ndarray, own: np.ndarray, whole: float, prior: float) -> np.ndarray:
+    """The probability of a token after its predecessor, from the level of the pair and both tokens' counts.
+
+    A pair counts with the least that its level stands for, so that the
+    probabilities of all tokens after the same one add up to at most 1.
+    """
+    least = np.where(level > 0, 2.0 ** (level.astype(np.float64) - 1), 0.0)
+    pair = np.minimum(least, np.minimum(before, own))
+    return (pair + prior * (own + 0.5) / whole) / (before + prior)
+
+
 def score(
     docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id", text_col: str = "text",
     prior: float = 200.0, max_part_bytes: int = 256 << 20, max_part_tokens: int = 8_000_000,
@@ -195,7 +217,7 @@ def score(
     ``score`` is the log10 probability of the whole text under the smoothed
     pair model: a token's probability after its predecessor is its pair count
     plus ``prior`` times its own probability, over the predecessor's count plus
-    ``prior``. ``base_score`` sums log10((c + 0.5) / (N + 0.5 * (V + 1))) over
+    ``prior``. Pair counts come from the filter, rounded down to powers of two. ``base_score`` sums log10((c + 0.5) / (N + 0.5 * (V + 1))) over
     the tokens, with exact counts. ``n_known`` counts the tokens seen in training.
 
     NULL is an empty text, whose only token is the end mark. Each part of the
@@ -206,9 +228,9 @@ def score(
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     now = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_known"),
-        F.lit(0.0).alias("base_score"), F.lit(None).cast("binary").alias("levels"),
+        F.lit(0.0).alias("base_score"), F.lit(None).cast("binary").alias("counts"), F.lit(None).cast("binary").alias("levels"),
     )
-    schema = f"id {kind}, text string, n_known long, base_score double, levels binary"
+    schema = f"id {kind}, text string, n_known long, base_score double, counts binary, levels binary"
     whole = model.total + 0.5 * (model.distinct + 1)
 
     def with_tokens(shared):
@@ -216,6 +238,7 @@ def score(
             gram, count = shared.value
             for batch in batches:
                 n_known, base = batch["n_known"].to_numpy(copy=True), batch["base_score"].to_numpy(copy=True)
+                counts = list(batch["counts"])
                 for rows, group in _groups(batch["text"]):
                     t = np.concatenate(group)
                     at = np.minimum(np.searchsorted(gram, t), len(gram) - 1)
@@ -223,7 +246,10 @@ def score(
                     begin = np.cumsum([0] + [len(x) for x in group[:-1]])
                     n_known[rows] += np.add.reduceat((c > 0).astype(np.int64), begin)
                     base[rows] += np.add.reduceat(np.log10(c + 0.5) - np.log10(0.5), begin)
-                yield batch.assign(n_known=n_known, base_score=base)
+                    for i, own in zip(range(rows.start, rows.stop), np.split(c, begin[1:])):
+                        before = counts[i]
+                        counts[i] = (own if before is None else own + np.frombuffer(before, np.int64)).astype(np.int64).tobytes()
+                yield batch.assign(n_known=n_known, base_score=base, counts=counts)
 
         return known
 
@@ -233,33 +259,32 @@ def score(
             for batch in batches:
                 levels = list(batch["levels"])
                 for rows, group in _groups(batch["text"]):
-                    gram = np.concatenate([np.concatenate([t, pairs(t)]) for t in group])
+                    gram = np.concatenate([pairs(t) for t in group])
                     each, at = np.unique(gram, return_inverse=True)
                     found, begin = part.levels(each)[at], 0
                     for i, t in zip(range(rows.start, rows.stop), group):
-                        own = found[begin : begin + 2 * len(t)]
+                        own = found[begin : begin + len(t)]
                         before = levels[i]
                         levels[i] = (own if before is None else own | np.frombuffer(before, np.uint8)).tobytes()
-                        begin += 2 * len(t)
+                        begin += len(t)
                 yield batch.assign(levels=levels)
 
         return read
 
+    # Steps that follow each other share one Python process, and with it the memory of their parts.
+    waiting: list[Step] = []
     for step, parts in ((with_tokens, _token_parts(model, max_part_tokens)), (with_levels, _parts(model, max_part_bytes))):
         for k, part in enumerate(parts):
             if k:  # the part before it need not stay in the same task's memory
-                now = stored(now, "scores")
-            now = now.mapInPandas(step(context.broadcast(part)), schema)
-
-    middle = np.array([0.0, 1.0] + [2.0**k * 1.4 for k in range(1, 64)])
+                now, waiting = stored(now.mapInPandas(_chained(waiting), schema), "scores"), []
+            waiting.append(step(context.broadcast(part)))
 
     def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             n_tokens, scores = [], []
-            for levels in batch["levels"]:
-                own, pair = middle[np.frombuffer(levels, np.uint8)].reshape(2, -1)
-                before = np.append(own[-1], own[:-1])
-                p = (pair + prior * (own + 0.5) / whole) / (np.maximum(before, pair) + prior)
+            for counts, levels in zip(batch["counts"], batch["levels"]):
+                own = np.frombuffer(counts, np.int64)
+                p = next_probability(np.frombuffer(levels, np.uint8), np.append(own[-1:], own[:-1]), own, whole, prior)
                 n_tokens.append(len(own))
                 scores.append(float(np.log10(p).sum()))
             n = np.array(n_tokens, np.int64)
@@ -268,5 +293,5 @@ def score(
                 "base_score": batch["base_score"] + n * (np.log10(0.5) - np.log10(whole)), "score": scores,
             })
 
-    out = now.mapInPandas(total, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    out = now.mapInPandas(_chained([*waiting, total]), f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return out.withColumnRenamed("id", id_col)

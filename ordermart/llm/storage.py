@@ -13,10 +13,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 
     Later steps read the files, so a lost executor costs no recomputation of
-    what came before.
+    what came before. Spark deletes the shuffle files of finished steps when
+    the JVM collects what refers to them, so it is asked to do that here.
     """
     folder = run_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

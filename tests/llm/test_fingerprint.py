@@ -32,8 +32,10 @@ def test_merging_parts_equals_the_whole(spark):
     assert row.select(fp.merged(fp.merged(F.col("a"), F.col("b"), k=64), F.col("c"), k=64)).first()[0] == whole
 
 
-def test_edited(spark):
+@pytest.mark.parametrize("spread", [1, 10**15 + 7])
+def test_edited(spark, spread):
     docs = [(5, "abcdé"), (2000, None), (-7, "xyz xyz"), (1023, "😀ab"), (1024, "0123456789")]
+    docs = [(i * spread, t) for i, t in docs]
     rows = {r.doc_id: r for r in fp.compare_with_edited(spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, next int")).collect()}
     order = sorted((i for i, _ in docs), reverse=True)
     text = {i: t or "" for i, t in docs}

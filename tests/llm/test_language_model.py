@@ -38,6 +38,36 @@ def test_scores(spark, part, monkeypatch):
     assert sum(r.score for r in rows.values()) > 0.8 * sum(r.base_score for r in rows.values())
 
 
+def test_scores_are_the_probabilities_of_a_plain_pair_model(spark):
+    """Also after a word that many different ones follow, all next words together have at most probability 1."""
+    rng = random.Random(8)
+    seen = [text(rng) for _ in range(60)] + [" ".join(f"hub x{k}" for k in range(1023))]
+    model = lm.train(spark.createDataFrame([(i, t, "") for i, t in enumerate(seen)], SCHEMA))
+    count, pair = Counter(), Counter()
+    for t in seen:
+        words = [*t.lower().split(), None]
+        count.update(words)
+        pair.update(zip([None, *words], words))
+    whole = model.total + 0.5 * (model.distinct + 1)
+
+    def after(before, word):
+        n = pair[before, word]
+        least = 2.0 ** math.floor(math.log2(n)) if n else 0.0
+        return (least + 200 * (count[word] + 0.5) / whole) / (count[before] + 200)
+
+    for before in count:
+        assert sum(after(before, w) for w in count) + after(before, "unseen") <= 1 + 1e-9
+    rows = lm.score(spark.createDataFrame([(i, t, "") for i, t in enumerate(seen + ["hub w1 new"])], SCHEMA), model).collect()
+    scores = []
+    for r in rows:
+        words = [*(seen + ["hub w1 new"])[r.doc_id].lower().split(), None]
+        expected = sum(math.log10(after(b, w)) for b, w in zip([None, *words], words))
+        # The filter now and then reads a count too high, never too low.
+        assert r.score >= expected - 1e-6
+        scores.append((r.score, expected))
+    assert sum(s for s, _ in scores) == pytest.approx(sum(e for _, e in scores), rel=0.02)
+
+
 def test_levels_are_never_too_low():
     import numpy as np
     import pandas as pd
