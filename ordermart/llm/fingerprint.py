@@ -75,7 +75,8 @@ def with_next(docs: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
     its partner there.
     """
     low, high, n = docs.agg(F.min(id_col), F.max(id_col), F.count("*")).first()
-    width = _IDS_PER_RANGE * max(1, ((high or 0) - (low or 0)) // max(n, 1))
+    span = (high or 0) - (low or 0) + 1
+    width = min(_IDS_PER_RANGE * max(1, span // max(n, 1)), max(span, _IDS_PER_RANGE))
     ranged = docs.withColumn("_range", F.expr(f"{id_col} div {width}L")).withColumn("_copy", F.lit(0))
     ends = ranged.groupBy("_range").agg(F.max(id_col).alias("_top"))
     down = Window.orderBy(F.desc("_range"))
