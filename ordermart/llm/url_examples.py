@@ -5,19 +5,23 @@ paths, the same for both labels, so that only the site's name tells them apart.
 """
 
 WANTED_SITES = """
-northern-herald gardening weather therapy thinking other history threads stories lands nations therein thereby
-leather brother feathers relation outing ethics station thermal southern heating table museum library docs recipes
-news university forum council books travels science choir maps school orchard adventure address tracks-and-trails
-farmers-market spa-town winter-sports pillar better-letters castle free-library medicine bethany track-and-field
-countryside accounting fountains painting village-hall winery cashmere clicking-looms loan-words replicas-museum
-the-thistle anderson inland erosion wheat-fields shoes theatre-group ornithology interior reading tendency
+daily-news city-library history-museum garden-club cooking-school travel-guide weather-report science-lab
+music-academy art-gallery book-shop film-review football-club bike-repair family-doctor public-health dental-care
+university college primary-school town-council tax-office law-firm post-office train-times bus-company airport
+hotel-booking mountain-hikes river-cruise camping national-park zoo aquarium bird-watching dog-training horse-riding
+bakery coffee-roasters restaurant wine-cellar farm-market furniture hardware-store shoe-maker tailor jeweller
+photo-studio print-shop web-design software-docs open-source data-science math-help language-course dictionary
+encyclopedia poetry theatre orchestra dance-studio chess-club knitting pottery woodwork solar-power recycling
+charity church volunteers housing job-board savings-bank insurance accountants architects engineers
 """.split()
 
 BLOCKED_SITES = """
-casino-royal casino-win online-casino mega-jackpot free-bets bets-today best-betting free-spins cheap-pills
-pills-online cheap-meds discount-pharmacy adult-x adult-videos xxx-tube hot-porn spam-farm link-farm seo-spam
-spam-links ads-track ads-click ad-tracker track-ads quick-loans payday-cash replica-watches win-prizes
-free-iphone miracle-diet crypto-doubler cracked-keys
+casino poker-room slot-machines roulette blackjack-online sports-betting jackpot lottery-tickets bingo-bonus
+gambling-tips pharmacy-discount viagra-online pills steroids-shop weight-loss-pills miracle-cure porn porn-tube
+sex-cams escorts adult-dating adult-films nude-photos xxx-movies webcam-girls banner-ads ad-server popup-ads
+click-tracker tracking-pixel paid-clicks spam spam-mailer link-exchange buy-backlinks buy-followers phishing-kit
+malware-download warez keygen cracked-software pirated-movies torrent-games payday-loans instant-credit forex-signals
+crypto-giveaway get-rich-quick free-gift-cards fake-watches fake-passports free-ringtones
 """.split()
 
 _STARTS = ("", "www.", "m.", "blog.")

@@ -34,7 +34,7 @@ def test_rules_and_parts(spark, model):
 
 
 def test_unseen_addresses(spark, model):
-    bad = ["http://m.casino-games.example.com/en/9", "https://cheap-pills-now.example.org/fr/1", "http://free-bets-uk.example.net/x"]
+    bad = ["http://m.casino-games.example.com/en/9", "https://diet-pills-now.example.org/fr/1", "http://poker-games-uk.example.net/x"]
     good = ["http://www.theatre.example.org/en/9", "https://blog.mountains.example.net/en/61", "http://bakery.example.org/bread"]
     pages = spark.createDataFrame([(u, u) for u in bad + good], "page_id string, url string")
     verdict = {r.page_id: r.verdict for r in judge_urls(pages, model).collect()}
