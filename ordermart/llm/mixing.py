@@ -119,6 +119,8 @@ def mix_sources(
     drawn = drawn.union(blocks.where("_left > 0").select("source", "block", F.lit(0).alias("pass")))
     dealt = _dealt(drawn, depth, seed).groupBy("source", "block").agg(F.collect_list(F.struct("pass", "shard")).alias("_dealt"))
     dealt = dealt.alias("d").join(part.alias("s"), same & (F.col("d.block") == F.col("s.block")), "left").select("d.*", "only")
+    # Once stored, its size is known, and the join shuffles whole documents only if it must.
+    dealt = stored(dealt, "dealt")
 
     if keep_columns:
         placed = in_blocks(docs.select(*each, F.struct("*").alias("row")))
