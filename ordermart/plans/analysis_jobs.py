@@ -28,7 +28,7 @@ def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why published daily revenue differs from revenue with each order line counted once."""
-    wh = Warehouse.from_landed(spark, tables_dir)
+    wh = Warehouse.from_landed(spark, tables_dir, store_dimensions=True)
     return reconciliation.revenue_reconciliation(wh.stg_orders, wh.order_facts("date_key"), wh.revenue_daily())
 
 

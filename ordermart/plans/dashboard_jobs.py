@@ -26,13 +26,13 @@ def _dashboard(spark: SparkSession, tables_dir: str) -> Dashboard:
     To ask for several reports on one state, build a
     :class:`~ordermart.plans.dashboard.Dashboard` once and keep it.
     """
-    wh = Warehouse.from_landed(spark, tables_dir)
+    wh = Warehouse.from_landed(spark, tables_dir, store_dimensions=True)
     return Dashboard.build(spark, wh, read_table(spark, tables_dir, "filter_requests"))
 
 
 def order_lines_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact lines with calendar, restaurant, item and customer attributes."""
-    return wide_from_warehouse(Warehouse.from_landed(spark, tables_dir))
+    return wide_from_warehouse(Warehouse.from_landed(spark, tables_dir, store_dimensions=True))
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:

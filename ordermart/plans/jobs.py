@@ -3,7 +3,8 @@
 Each job takes a Spark session and the folder holding the landed tables
 (``landed_order_lines``, ``landed_customers``, ``landed_menu_items``,
 ``landed_restaurants``, ``landed_files``) and returns a DataFrame. Histories,
-dimensions and the fact are published as tables and read back. Raw
+dimensions and the fact are published as tables and read back. The views and
+checks take a stored warehouse as ``published`` to read its star instead. Raw
 rows are converted from the landed tables exactly as the CSV loader would
 append them, so these jobs need no landing folder.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import fact as fact_ops
 from ordermart.operators import quality
-from ordermart.plans.build import WarehouseStore
+from ordermart.plans.build import DIMENSIONS, WarehouseStore
 from ordermart.plans.warehouse import Warehouse
 from ordermart.session import checkpoint_root
 
@@ -28,6 +29,13 @@ def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
     return Warehouse.from_landed(spark, tables_dir)
 
 
+def _star(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> Warehouse:
+    """The star schema: as published in a stored warehouse, or else computed from the landed tables."""
+    if published is not None:
+        return Warehouse.from_tables({name: published.table(name).read() for name in (*DIMENSIONS, "fact_orders")})
+    return Warehouse.from_landed(spark, tables_dir, store_dimensions=True)
+
+
 def published_tables(spark: SparkSession, tables_dir: str) -> WarehouseStore:
     """Where the tables computed from one folder are published, each run as a new version."""
     name = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
@@ -37,7 +45,8 @@ def published_tables(spark: SparkSession, tables_dir: str) -> WarehouseStore:
 def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Publish the named warehouse table in place of its previous version and read that version back."""
     table = published_tables(spark, tables_dir).table(name)
-    return table.read(table.publish(getattr(_wh(spark, tables_dir), name)))
+    wh = _star(spark, tables_dir) if name == "fact_orders" else _wh(spark, tables_dir)
+    return table.read(table.publish(getattr(wh, name)))
 
 
 # Staging -------------------------------------------------------------------
@@ -93,12 +102,12 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Fact ----------------------------------------------------------------------
 
 def customer_version_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _wh(spark, tables_dir)
+    wh = _star(spark, tables_dir)
     return fact_ops.customer_version_at_order(wh.stg_orders, wh.dim_customer)
 
 
 def menu_item_version_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _wh(spark, tables_dir)
+    wh = _star(spark, tables_dir)
     return fact_ops.menu_item_version_at_order(wh.stg_orders, wh.dim_menu_item)
 
 
@@ -112,24 +121,24 @@ def fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Semantic views ------------------------------------------------------------
 
-def revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).revenue_daily()
+def revenue_daily(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    return _star(spark, tables_dir, published).revenue_daily()
 
 
-def item_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).item_performance()
+def item_performance(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    return _star(spark, tables_dir, published).item_performance()
 
 
-def restaurant_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).restaurant_performance()
+def restaurant_performance(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    return _star(spark, tables_dir, published).restaurant_performance()
 
 
-def cuisine_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).cuisine_performance()
+def cuisine_performance(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    return _star(spark, tables_dir, published).cuisine_performance()
 
 
-def channel_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).channel_performance()
+def channel_performance(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    return _star(spark, tables_dir, published).channel_performance()
 
 
 # Validation ----------------------------------------------------------------
@@ -156,12 +165,12 @@ def rows_per_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rows_per_value(_wh(spark, tables_dir).raw["raw_orders"], "source_file_name")
 
 
-def fact_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.row_count(_wh(spark, tables_dir).order_facts(), "fact_count")
+def fact_row_count(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    return quality.row_count(_star(spark, tables_dir, published).order_facts(), "fact_count")
 
 
-def duplicate_fact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_keys(_wh(spark, tables_dir).order_facts(), RAW_ORDER_KEY, "cnt")
+def duplicate_fact_lines(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    return quality.duplicate_keys(_star(spark, tables_dir, published).order_facts(), RAW_ORDER_KEY, "cnt")
 
 
 AMOUNT_CHECK_COLUMNS = [
@@ -169,15 +178,15 @@ AMOUNT_CHECK_COLUMNS = [
 ]
 
 
-def amount_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.sample(_wh(spark, tables_dir).order_facts(), AMOUNT_CHECK_COLUMNS)
+def amount_check(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    return quality.sample(_star(spark, tables_dir, published).order_facts(), AMOUNT_CHECK_COLUMNS)
 
 
 FACT_KEY_COLUMNS = ["date_key", "customer_key", "restaurant_key", "menu_item_key"]
 
 
-def missing_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.missing_keys(_wh(spark, tables_dir).fact_orders, FACT_KEY_COLUMNS)
+def missing_fact_keys(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    return quality.missing_keys(_star(spark, tables_dir, published).fact_orders, FACT_KEY_COLUMNS)
 
 
 CUSTOMER_HISTORY_PREVIEW_COLUMNS = [
@@ -186,9 +195,9 @@ CUSTOMER_HISTORY_PREVIEW_COLUMNS = [
 ]
 
 
-def customer_history_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_history_preview(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
     return quality.sample(
-        _wh(spark, tables_dir).dim_customer, CUSTOMER_HISTORY_PREVIEW_COLUMNS, order=[F.col("customer_key").asc_nulls_first()]
+        _star(spark, tables_dir, published).dim_customer, CUSTOMER_HISTORY_PREVIEW_COLUMNS, order=[F.col("customer_key").asc_nulls_first()]
     )
 
 
@@ -208,8 +217,8 @@ FIRST_REVENUE_DAY_COLUMNS = [
 ]
 
 
-def first_revenue_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = _wh(spark, tables_dir).revenue_daily()
+def first_revenue_days(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    daily = _star(spark, tables_dir, published).revenue_daily()
     return quality.sample(daily, FIRST_REVENUE_DAY_COLUMNS, order=[F.col("full_date").asc_nulls_first()])
 
 
@@ -217,15 +226,15 @@ ITEM_KEY = ["menu_item_id", "item_name", "item_type", "cuisine", "diet_type"]
 RESTAURANT_KEY = ["restaurant_id", "restaurant_name", "region", "city", "state", "status"]
 
 
-def top_items_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items = _wh(spark, tables_dir).item_performance()
+def top_items_by_revenue(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    items = _star(spark, tables_dir, published).item_performance()
     order = [F.col("net_revenue").desc_nulls_first()] + [F.col(c).asc_nulls_first() for c in ITEM_KEY]
     cols = ITEM_KEY + ["total_qty", "total_orders", "gross_revenue", "discount_amount", "net_revenue", "avg_unit_price"]
     return quality.ranked_sample(items, 10, order).select(*cols, "position")
 
 
-def top_restaurants_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rest = _wh(spark, tables_dir).restaurant_performance()
+def top_restaurants_by_revenue(spark: SparkSession, tables_dir: str, published: WarehouseStore | None = None) -> DataFrame:
+    rest = _star(spark, tables_dir, published).restaurant_performance()
     order = [F.col("net_revenue").desc_nulls_first()] + [F.col(c).asc_nulls_first() for c in RESTAURANT_KEY]
     return quality.ranked_sample(rest, 10, order)
 
@@ -324,7 +333,7 @@ def validation_suite(spark: SparkSession, tables_dir: str, out_folder: str | Non
 
     from ordermart.session import run_folder
 
-    wh = _wh(spark, tables_dir)
+    wh = _star(spark, tables_dir)
     folder = out_folder or run_folder(spark, "validation")
     wh.raw["raw_orders"].write.mode("overwrite").parquet(f"{folder}/raw_orders")
     raw_orders = spark.read.parquet(f"{folder}/raw_orders")
@@ -352,8 +361,7 @@ def validation_suite(spark: SparkSession, tables_dir: str, out_folder: str | Non
     parts.append(figure("missing_keys", quality.missing_keys(fact, FACT_KEY_COLUMNS), "missing_keys"))
     suite = reduce(DataFrame.unionByName, parts)
 
-    star = Warehouse(wh.raw)
-    star.__dict__["fact_orders"] = fact
+    star = Warehouse.from_tables({**{name: getattr(wh, name) for name in DIMENSIONS}, "fact_orders": fact})
     daily = star.revenue_daily()
     details = {
         "duplicate_raw_lines": dup_raw,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.operators import dimensions, fact, staging, views
 from ordermart.operators.history import CUSTOMER_HISTORY, MENU_ITEM_HISTORY, replay_history
 from ordermart.schemas import CUSTOMERS, MENU_ITEMS, ORDERS, RESTAURANTS, LANDED_TABLE
+from ordermart.session import stored
 from ordermart.sources.landed import raw_from_landed
 from ordermart.sources.tables import read_table
 
@@ -34,17 +35,32 @@ class Warehouse:
 
     Histories default to a full replay of the raw rows; pass stored
     histories to build the star from an incrementally maintained state.
+
+    With ``store_dimensions``, each dimension is written when it is first needed and
+    read back, so that it is computed once and Spark knows its size: small ones
+    are then broadcast and the order lines are not shuffled for them.
     """
 
     raw: dict[str, DataFrame]
     customer_history: DataFrame | None = None
     menu_item_history: DataFrame | None = None
     calendar_max_days: int | None = dimensions.CALENDAR_MAX_DAYS
+    store_dimensions: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_landed(cls, spark: SparkSession, tables_dir: str) -> "Warehouse":
-        return cls(raw_tables_from_landed(spark, tables_dir))
+    def from_landed(cls, spark: SparkSession, tables_dir: str, store_dimensions: bool = False) -> "Warehouse":
+        return cls(raw_tables_from_landed(spark, tables_dir), store_dimensions=store_dimensions)
+
+    @classmethod
+    def from_tables(cls, tables: dict[str, DataFrame]) -> "Warehouse":
+        """The star as it was published: views read these tables and nothing else."""
+        star = cls({})
+        star.__dict__.update(tables)
+        return star
+
+    def _dimension(self, name: str, df: DataFrame) -> DataFrame:
+        return stored(df, name) if self.store_dimensions else df
 
     @cached_property
     def stg_customers(self) -> DataFrame:
@@ -76,19 +92,19 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dimensions.dim_customer(self.snap_customers)
+        return self._dimension("dim_customer", dimensions.dim_customer(self.snap_customers))
 
     @cached_property
     def dim_menu_item(self) -> DataFrame:
-        return dimensions.dim_menu_item(self.snap_menu_items)
+        return self._dimension("dim_menu_item", dimensions.dim_menu_item(self.snap_menu_items))
 
     @cached_property
     def dim_restaurant(self) -> DataFrame:
-        return dimensions.dim_restaurant(self.stg_restaurants)
+        return self._dimension("dim_restaurant", dimensions.dim_restaurant(self.stg_restaurants))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dimensions.dim_date(self.stg_orders, self.calendar_max_days)
+        return self._dimension("dim_date", dimensions.dim_date(self.stg_orders, self.calendar_max_days))
 
     @cached_property
     def fact_orders(self) -> DataFrame:

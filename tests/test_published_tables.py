@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.plans import jobs
+from ordermart.plans.build import DIMENSIONS, WarehouseStore
 from ordermart.plans.warehouse import Warehouse
 from ordermart.sources.store import VersionedTable
 
@@ -32,3 +33,17 @@ def test_channel_view_reads_no_customers_or_items(spark, tables_dir):
     files = " ".join(view.inputFiles())
     assert "landed_restaurants" in files
     assert "landed_customers" not in files and "landed_menu_items" not in files
+
+
+def test_views_over_a_published_star_read_nothing_else(spark, tables_dir, scratch):
+    store = WarehouseStore(spark, f"{scratch}/warehouse")
+    star = Warehouse.from_landed(spark, tables_dir, store_dimensions=True)
+    for name in (*DIMENSIONS, "fact_orders"):
+        store.table(name).publish(getattr(star, name))
+    for job in (
+        jobs.revenue_daily, jobs.item_performance, jobs.restaurant_performance, jobs.cuisine_performance, jobs.channel_performance,
+        jobs.missing_fact_keys, jobs.first_revenue_days, jobs.top_items_by_revenue, jobs.top_restaurants_by_revenue,
+    ):
+        view = job(spark, tables_dir, store)
+        assert all("/warehouse/tables/" in file for file in view.inputFiles()) and view.inputFiles()
+        assert view.exceptAll(job(spark, tables_dir)).isEmpty()
