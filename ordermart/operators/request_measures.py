@@ -124,14 +124,10 @@ class CellMeasures:
 
     def _excess(self, keys: list[str]) -> DataFrame:
         """Orders counted on more than one day of a request: the extra counts per group."""
-        wanted = list(keys)
         req = self.requests.select("request_id", "date_from", "date_to", *[F.col(c).alias(f"_r{c}") for c in ["mask", *KCOLS]])
         cond = _all([F.col("mask") == F.col("_rmask")] + [F.col(k).eqNullSafe(F.col(f"_r{k}")) for k in KCOLS])
         j = self.multi_lines.join(req, cond).where(F.col("full_date").between(F.col("date_from"), F.col("date_to")))
-        keys = ["full_date" if k == "_key_date" else k for k in keys]
         per_order = j.groupBy("request_id", *keys, "order_id").agg(F.count_distinct("full_date").alias("_days"))
-        per_order = per_order.withColumnRenamed("full_date", "_key_date") if "_key_date" in wanted else per_order
-        keys = list(wanted)
         return per_order.groupBy("request_id", *keys).agg(F.sum(F.col("_days") - 1).alias("_excess"))
 
     def grouped(self, keys: list[str], orders: bool = True) -> DataFrame:
@@ -145,12 +141,21 @@ class CellMeasures:
         per day by the running totals; that excess is subtracted.
         """
         src = self._source(keys)
-        if "full_date" in keys:
-            # The day as a group key gets its own column; full_date orders the totals.
-            inner = ["_key_date" if k == "full_date" else k for k in keys]
-            out = self.grouped_keys(src.withColumn("_key_date", F.col("full_date")), inner, orders)
-            return out.withColumnRenamed("_key_date", "full_date")
-        return self.grouped_keys(src, keys, orders)
+        if "full_date" not in keys:
+            return self.grouped_keys(src, keys, orders)
+        # Such a group lies within one day, so a request takes the groups of its days as they are.
+        cells = src.groupBy("mask", *KCOLS, *keys).agg(*_sum_aggs(), F.count_distinct("order_id").alias("orders"))
+        return self._of_days(cells, keys).select(
+            "request_id", *keys, *[F.col(c).cast(self._sum_types[c]).alias(c) for c in SUMS], "orders"
+        )
+
+    def _of_days(self, cells: DataFrame, keys: list[str]) -> DataFrame:
+        """Cells keyed by selection and day, for every request with that selection whose range holds the day."""
+        d = self.days
+        cond = _all(
+            [d["mask"] == cells["mask"], d["day"] == cells["full_date"]] + [d[k].eqNullSafe(cells[k]) for k in KCOLS]
+        )
+        return d.join(cells, cond).select("request_id", *[cells[k].alias(k) for k in keys], *SUMS, "orders")
 
     def grouped_keys(self, src: DataFrame, keys: list[str], orders: bool) -> DataFrame:
         group = ["mask", *KCOLS, *keys]
@@ -215,8 +220,4 @@ class CellMeasures:
         )
         w = Window.partitionBy("mask", *KCOLS, "full_date").orderBy(*order)
         top = cells.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
-        d = self.days
-        cond = _all(
-            [d["mask"] == top["mask"], d["day"] == top["full_date"]] + [d[k].eqNullSafe(top[k]) for k in KCOLS]
-        )
-        return d.join(top, cond).select("request_id", *[top[k].alias(k) for k in keys], *SUMS, "orders")
+        return self._of_days(top, keys)
