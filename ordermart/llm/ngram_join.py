@@ -207,8 +207,9 @@ def similarity_classes(
 
     members = stored(rows.mapInPandas(sized, f"id {id_type}, n_shingles long, node long"), "members")
 
-    shared = _key_rows(texts, words, percent).groupBy("key").agg(F.min("node").alias("p"), F.max("node").alias("q"))
-    shared = stored(shared.where("p != q").select("key"), "keys")
+    # Keys that only copies share come along here; they have one node, which is its own hub.
+    shared = _key_rows(texts, words, percent).groupBy("key").agg(F.count("*").alias("n"))
+    shared = stored(shared.where("n > 1").select("key"), "keys")
     met = _key_rows(texts, words, percent, Sieve(shared, "key")).distinct().join(shared, "key", "left_semi")
     met = stored(met, "met")
 

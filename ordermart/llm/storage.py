@@ -16,9 +16,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     what came before. Spark deletes the shuffle files of finished steps when
     the JVM collects what refers to them, so it is asked to do that here.
     """
+    jvm = df.sparkSession.sparkContext._jvm
+    jvm.System.gc()
     folder = run_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
