@@ -163,13 +163,16 @@ def _compared(pairs: DataFrame, known: DataFrame, words: int, percent: int, with
                     sketches.append((len(sets(y)), *parity_bits(sets(y))))
                 size = [len(m) + 1 for _, m, _ in found]
                 sketch = np.repeat(np.array(sketches, np.int64), size, axis=0)
+                # Hub and shingle in one value, which is all that the next join needs of them.
+                hub = mix(np.repeat(part["a"].to_numpy().view(np.uint64), size))
+                shingle = mix(hub ^ np.concatenate([np.append(np.uint64(0), m) for _, m, _ in found]))
                 yield pd.DataFrame({
                     "a": np.repeat(part["a"].to_numpy(), size),
                     "b": np.repeat(part["b"].to_numpy(), size),
                     "linked": np.repeat([linked for linked, _, _ in found], size),
                     "place": np.concatenate([np.arange(-1, n - 1) for n in size]),
                     "enough": np.repeat([enough for _, _, enough in found], size),
-                    "shingle": np.concatenate([np.append(np.uint64(0), m) for _, m, _ in found]).view(np.int64),
+                    "shingle": shingle.view(np.int64),
                     **{name: sketch[:, i] for i, name in enumerate(["size", *PARITY])},
                 })
 
@@ -222,7 +225,7 @@ def similarity_classes(
 
     x = first.where("not linked and place >= 0").alias("x")
     y = first.where("place >= 0 and place < enough").alias("y")
-    meet = F.expr("x.a = y.a and x.shingle = y.shingle and (y.linked or x.place < x.enough and x.b < y.b)")
+    meet = F.expr("x.shingle = y.shingle and (y.linked or x.place < x.enough and x.b < y.b)")
     odd = reduce(add, (F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in PARITY))
     may_link = (100 + percent) * odd <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
     rest = x.join(y, meet & may_link).select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
