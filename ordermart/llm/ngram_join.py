@@ -155,8 +155,8 @@ def _compared(pairs: DataFrame, known: DataFrame, words: int, percent: int, with
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets = lru_cache(maxsize=32)(lambda text: shingle_set(text, words))
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part, found, sketches = batch.iloc[at : at + 1024], [], []
+            for at in range(0, len(batch), 256):
+                part, found, sketches = batch.iloc[at : at + 256], [], []
                 for x, y in zip(part["x"], part["y"]):
                     linked, meets, enough = differences(sets(x), sets(y), percent)
                     found.append((linked, meets if with_differences else meets[:0], enough))
