@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import baskets, demand, price_changes, reconciliation
+from ordermart.operators import baskets, demand, price_changes, reconciliation, retention
 from ordermart.plans.warehouse import Warehouse
 from ordermart.session import stored
 
@@ -26,6 +26,11 @@ def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_changes.price_change_effect(wh.stg_orders, wh.dim_menu_item)
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cohorts: how many customers order again in each month after their first."""
+    return retention.customer_retention(Warehouse.from_landed(spark, tables_dir).stg_orders)
+
+
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why published daily revenue differs from revenue with each order line counted once."""
     wh = Warehouse.from_landed(spark, tables_dir, store_dimensions=True)

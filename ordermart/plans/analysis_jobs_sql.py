@@ -27,6 +27,13 @@ FROM versions v LEFT JOIN lines l ON l.menu_item_id = v.menu_item_id
   AND l.order_date BETWEEN CAST(v.changed_at AS DATE) - 28 AND CAST(v.changed_at AS DATE) + 27
 WHERE v.old_price <> v.new_price GROUP BY ALL"""
 
+CUSTOMER_RETENTION_SQL = f"""WITH months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM ({STAGE_ORDER_LINES_SQL}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM months GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INT) AS month_number, cohort_customers, count(*) AS active_customers,
+  count(*) / cohort_customers AS retention
+FROM months JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_customers"""
 
 REVENUE_RECONCILIATION_SQL = f"""WITH {_LINES},
 latest AS (SELECT order_date, net_amount FROM lines WHERE order_id IS NULL OR order_line_id IS NULL UNION ALL

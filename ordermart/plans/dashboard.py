@@ -70,6 +70,10 @@ class Dashboard:
     def facet_options(self) -> DataFrame:
         return filters.facet_options(self.requests, self.wide, self.resolved, self.index)
 
+    def facet_options_unresolved(self) -> DataFrame:
+        """The options under all other selections as requested, even those that match nothing."""
+        return filters.facet_options(self.requests, self.wide, filters.request_ranges(self.requests, self.wide), self.index)
+
     def filtered_lines(self) -> DataFrame:
         return filters.match_requests(self.resolved, self.wide)
 

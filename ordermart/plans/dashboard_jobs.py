@@ -47,6 +47,11 @@ def facet_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dashboard(spark, tables_dir).facet_options()
 
 
+def facet_options_unresolved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Options of each facet as the filter widgets first show them, before impossible selections are reset."""
+    return _dashboard(spark, tables_dir).facet_options_unresolved()
+
+
 def filtered_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dashboard(spark, tables_dir).filtered_lines()
 

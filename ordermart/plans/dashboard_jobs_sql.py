@@ -91,11 +91,16 @@ def _options_for(i: int, facet: str) -> str:
     )
 
 
-FACET_OPTIONS_SQL = _DASH + (
-    "SELECT *, CAST(row_number() OVER (PARTITION BY request_id, facet ORDER BY value) AS INTEGER) AS position FROM ("
-    + " UNION ALL ".join(_options_for(i, f) for i, f in enumerate(_FACETS))
-    + ")"
-)
+def _ranked(options: list[str]) -> str:
+    return (
+        "SELECT *, CAST(row_number() OVER (PARTITION BY request_id, facet ORDER BY value) AS INTEGER) AS position FROM ("
+        + " UNION ALL ".join(options) + ")"
+    )
+
+
+FACET_OPTIONS_SQL = _DASH + _ranked([_options_for(i, f) for i, f in enumerate(_FACETS)])
+# At the first facet, no selection has been resolved yet.
+FACET_OPTIONS_UNRESOLVED_SQL = _DASH + _ranked([_options_for(0, f) for f in _FACETS])
 
 REVENUE_TREND_SQL = _DASH + f"""SELECT request_id, full_date, {_REV}, {_ORD},
   CAST(row_number() OVER (PARTITION BY request_id ORDER BY full_date) AS INTEGER) AS position

@@ -49,3 +49,17 @@ VALUES_LOST_IN_LOADING_SQL = "\nUNION ALL ".join([
     _lost("raw_menu_items", "landed_menu_items", "updated_at", sql._ts("value")),
     _lost("raw_restaurants", "landed_restaurants", "open_date", sql._date("value")),
 ])
+
+_LISTED = ["restaurant_name", "region", "city", "state", "country", "open_date", "service_modes", "status"]
+_TYPED = {"open_date": sql._date("open_date"), "status": "upper(status)"}
+_VALUES = ", ".join(_LISTED)
+
+RESTAURANT_HISTORY_SQL = f"""WITH cleaned AS (SELECT {", ".join(f"{sql._clean(c)} AS {c}" for c in ["restaurant_id", *_LISTED])}, landed_at
+  FROM landed_restaurant_updates),
+listings AS (SELECT restaurant_id, {_VALUES}, load_ts FROM ({sql.STAGE_RESTAURANTS_SQL}) UNION ALL
+  SELECT restaurant_id, {", ".join(_TYPED.get(c, c) for c in _LISTED)}, CAST(landed_at AS TIMESTAMP) FROM cleaned),
+offered AS (SELECT * FROM listings WHERE restaurant_id IS NOT NULL AND load_ts IS NOT NULL QUALIFY row_number() OVER (
+  PARTITION BY restaurant_id, load_ts ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in _LISTED)}) = 1),
+versions AS (SELECT * FROM offered WINDOW w AS (PARTITION BY restaurant_id ORDER BY load_ts)
+  QUALIFY lag(load_ts) OVER w IS NULL OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _LISTED)})
+SELECT restaurant_id, {_VALUES}, load_ts AS valid_from, lead(load_ts) OVER (PARTITION BY restaurant_id ORDER BY load_ts) AS valid_to FROM versions"""

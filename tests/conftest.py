@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 TABLE_NAMES = (
     "landed_order_lines", "landed_customers", "landed_menu_items", "landed_restaurants",
-    "landed_files", "filter_requests",
+    "landed_files", "filter_requests", "landed_restaurant_updates",
 )
 
 

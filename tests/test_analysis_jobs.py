@@ -14,7 +14,7 @@ from ordermart.plans import analysis_jobs, analysis_jobs_sql
 from tests.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["items_ordered_together", "price_change_effect", "revenue_reconciliation"])
+@pytest.mark.parametrize("name", ["items_ordered_together", "price_change_effect", "revenue_reconciliation", "customer_retention"])
 def test_job_matches_sql(spark, name):
     base = os.environ["TEST_DATA_DIR"]
     for folder in [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(base, f))]:

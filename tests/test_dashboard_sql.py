@@ -17,6 +17,7 @@ CASES = {
     "date_bounds": lambda d: d.date_bounds(),
     "resolve_filters": lambda d: d.resolved,
     "facet_options": lambda d: d.facet_options(),
+    "facet_options_unresolved": lambda d: d.facet_options_unresolved(),
     "dashboard_kpis": lambda d: d.kpis,
     "revenue_trend": lambda d: d.revenue_trend(),
     "cuisine_mix": lambda d: d.cuisine_mix(),

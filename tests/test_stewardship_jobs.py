@@ -11,7 +11,7 @@ from ordermart.plans import stewardship_jobs, stewardship_jobs_sql
 from tests.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["missing_key_causes", "values_lost_in_loading"])
+@pytest.mark.parametrize("name", ["missing_key_causes", "values_lost_in_loading", "restaurant_history"])
 def test_job_matches_sql(spark, name):
     base = os.environ["TEST_DATA_DIR"]
     for folder in [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(base, f))]:
@@ -58,3 +58,10 @@ def test_contacts_that_link_customers(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("C2", "C2", 3), ("C3", "C2", 3), ("c2", "C2", 3), ("C7", "C7", 1), ("C8", "C8", 1), ("C9", "C9", 1)}
     assert customers_sharing_contacts(spark.createDataFrame([], "customer_id string, email string, phone string")).isEmpty()
+
+
+def test_listings_apply_one_by_one_and_again(spark, tables_dir, scratch):
+    history = stewardship_jobs.restaurant_history(spark, tables_dir, scratch)
+    again = stewardship_jobs.restaurant_history(spark, tables_dir, scratch)
+    assert sorted(map(str, history.collect())) == sorted(map(str, again.collect()))
+    assert again.where("valid_to is null").groupBy("restaurant_id").count().where("count != 1").isEmpty()
