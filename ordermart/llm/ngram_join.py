@@ -24,6 +24,7 @@ from operator import add
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -182,6 +183,24 @@ def _compared(pairs: DataFrame, known: DataFrame, words: int, percent: int, with
     return stored(both.mapInPandas(rows, schema), "compared")
 
 
+def _meeting(compared: DataFrame) -> DataFrame:
+    """The differences of ``compared`` that can lead from one text to another.
+
+    Most of them occur in a single text, and some only in texts that all link
+    with the hub. They are told apart by their values alone, so that the next
+    join shuffles whole rows only for the rest.
+    """
+    rows = compared.where("place >= 0")
+    met = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.bool_and("linked").alias("near"))
+    sieve = Sieve(met.where("n > 1 and not near"), "shingle")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(sieve.passes(batch["shingle"].to_numpy())))
+
+    return stored(rows.mapInArrow(kept, rows.schema), "meeting")
+
+
 def similarity_classes(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -223,8 +242,9 @@ def similarity_classes(
     known = _texts_of(met.select("node").distinct(), texts, words)
     first = _compared(stored(pairs, "pairs"), known, words, percent, True)
 
-    x = first.where("not linked and place >= 0").alias("x")
-    y = first.where("place >= 0 and place < enough").alias("y")
+    meeting = _meeting(first)
+    x = meeting.where("not linked").alias("x")
+    y = meeting.where("place < enough").alias("y")
     meet = F.expr("x.shingle = y.shingle and (y.linked or x.place < x.enough and x.b < y.b)")
     odd = reduce(add, (F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in PARITY))
     may_link = (100 + percent) * odd <= (100 - percent) * (F.col("x.size") + F.col("y.size"))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ordermart.llm.ngram_join import similarity_classes
+from ordermart.llm.ngram_join import _meeting, similarity_classes
 
 
 def brute(docs, words, percent):
@@ -61,3 +61,12 @@ def test_group_of_edited_copies(spark, percent):
 
 def test_empty_table(spark):
     assert similarity_classes(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
+def test_only_shared_differences_meet(spark):
+    # (text, links with its hub, place, value of the difference)
+    rows = [(1, False, -1, 0), (1, False, 0, 10 << 40), (1, False, 1, 11 << 40), (2, False, 0, 11 << 40), (2, False, 1, 12 << 40)]
+    rows += [(3, True, 0, 12 << 40), (3, True, 1, 13 << 40), (4, True, 0, 13 << 40)]
+    table = spark.createDataFrame(rows, "b long, linked boolean, place long, shingle long")
+    found = sorted((r.b, r.shingle >> 40) for r in _meeting(table).collect())
+    assert found == [(1, 11), (2, 11), (2, 12), (3, 12)]
