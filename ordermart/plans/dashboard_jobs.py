@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators import dashboard as operators
 from ordermart.operators import reports
 from ordermart.operators.dashboard import FACETS
 from ordermart.plans.dashboard import Dashboard, wide_from_warehouse
@@ -36,7 +37,8 @@ def order_lines_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dashboard(spark, tables_dir).date_bounds()
+    """First and last date of the dashboard base, which is not written for it: only dates and keys are read."""
+    return operators.date_bounds(order_lines_wide(spark, tables_dir))
 
 
 def resolve_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
