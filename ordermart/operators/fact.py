@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,7 @@ def fact_orders(
     dim_cust: DataFrame | None,
     dim_rest: DataFrame,
     dim_item: DataFrame | None,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """Every staged order line with its dimension keys and amounts.
 
@@ -68,15 +71,25 @@ def fact_orders(
     Restaurants are looked up last because a restaurant listed twice
     multiplies its lines, and the point-in-time lookups should not pay for
     that fan-out.
+
+    ``attributes`` are further columns of the lines or dimensions to keep, for
+    results that would otherwise look up the keys again.
     """
+    def kept(dim: DataFrame) -> list[str]:
+        return [c for c in attributes if c in dim.columns and c not in stg_orders.columns]
+
     salt = _row_salt(stg_orders)
     f = stg_orders
     if calendar is not None:
         days = F.broadcast(calendar.select(F.col("full_date").alias("_day"), "date_key"))
         f = f.join(days, F.col("order_date") == F.col("_day"), "left").drop("_day")
     if dim_cust is not None:
-        f = version_at_date(f, dim_cust, "customer_id", "order_date", "customer_id", "customer_key", "customer_key", salt)
+        f = version_at_date(
+            f, dim_cust, "customer_id", "order_date", "customer_id", "customer_key", "customer_key", salt, kept(dim_cust)
+        )
     if dim_item is not None:
-        f = version_at_date(f, dim_item, "menu_item_id", "order_date", "menu_item_id", "menu_item_key", "menu_item_key", salt)
-    f = left_lookup(f, dim_rest, "restaurant_id", "restaurant_id", "restaurant_key", "restaurant_key", salt)
-    return with_line_amounts(f).select(*[c for c in FACT_COLUMNS if c in f.columns or c.endswith("_amount")])
+        f = version_at_date(
+            f, dim_item, "menu_item_id", "order_date", "menu_item_id", "menu_item_key", "menu_item_key", salt, kept(dim_item)
+        )
+    f = left_lookup(f, dim_rest, "restaurant_id", "restaurant_id", "restaurant_key", "restaurant_key", salt, kept(dim_rest))
+    return with_line_amounts(f).select(*[c for c in FACT_COLUMNS if c in f.columns or c.endswith("_amount")], *attributes)

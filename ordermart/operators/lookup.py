@@ -8,6 +8,8 @@ as never matching, so no reducer receives them all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +28,18 @@ def left_lookup(
     value_col: str,
     out_col: str,
     salt: Column,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``out_col`` = ``dim[value_col]`` where ``facts[fact_key] == dim[dim_key]``.
 
     Every matching dimension row yields a fact row (a key listed twice
     doubles its lines); facts without a match keep one row with NULL.
+    ``attributes`` are columns of ``dim`` that come along.
     """
     flag, key = _salted_key(F.col(fact_key), F.col(fact_key).isNull(), salt)
     f = facts.withColumn("_nomatch", flag).withColumn("_jk", key)
     d = dim.where(F.col(dim_key).isNotNull()).select(
-        F.lit(False).alias("_d_nomatch"), F.col(dim_key).alias("_d_jk"), F.col(value_col).alias(out_col)
+        F.lit(False).alias("_d_nomatch"), F.col(dim_key).alias("_d_jk"), F.col(value_col).alias(out_col), *attributes
     )
     cond = (F.col("_nomatch") == F.col("_d_nomatch")) & (F.col("_jk") == F.col("_d_jk"))
     return f.join(d, cond, "left").drop("_nomatch", "_jk", "_d_nomatch", "_d_jk")
@@ -50,6 +54,7 @@ def version_at_date(
     version_col: str,
     out_col: str,
     salt: Column,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``out_col`` = the version of ``facts[fact_key]`` in force on ``on_date``.
 
@@ -58,7 +63,8 @@ def version_at_date(
     of several changes in one day only the last can match. Versions that own
     no whole day are dropped before the join. The join is an equi-join on the
     natural ID with the day range as a residual condition, so each fact row
-    is compared only with the versions of its own key.
+    is compared only with the versions of its own key. ``attributes`` are
+    columns of ``dim`` that come along.
     """
     unmatched = F.col(fact_key).isNull() | F.col(on_date).isNull()
     flag, key = _salted_key(F.col(fact_key), unmatched, salt)
@@ -71,6 +77,7 @@ def version_at_date(
             F.to_date("eff_start_ts").alias("_from"),
             F.coalesce(F.to_date("eff_end_ts"), F.lit(OPEN_END).cast("date")).alias("_to"),
             F.col(version_col).alias(out_col),
+            *attributes,
         )
         .where(F.col("_from") < F.col("_to"))
     )

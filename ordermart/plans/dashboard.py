@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import filters, reports
 from ordermart.operators.request_measures import CellMeasures, PairMeasures
-from ordermart.operators.dashboard import FACETS, date_bounds, order_lines_wide
+from ordermart.operators.dashboard import FACETS, date_bounds
 from ordermart.plans.warehouse import Warehouse
 from ordermart.session import checkpoint_root, run_folder
 
@@ -25,7 +25,7 @@ CELL_KEYS = ["order_id", "full_date", "restaurant_name", "region", "item_name",
 
 
 def wide_from_warehouse(wh: Warehouse) -> DataFrame:
-    return order_lines_wide(wh.fact_orders, wh.dim_date, wh.dim_restaurant, wh.dim_menu_item, wh.dim_customer)
+    return wh.order_lines_wide()
 
 
 def line_cells(wide: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import dimensions, fact, staging, views
+from ordermart.operators import dashboard, dimensions, fact, staging, views
 from ordermart.operators.history import CUSTOMER_HISTORY, MENU_ITEM_HISTORY, replay_history
 from ordermart.schemas import CUSTOMERS, MENU_ITEMS, ORDERS, RESTAURANTS, LANDED_TABLE
 from ordermart.session import stored
@@ -127,6 +127,23 @@ class Warehouse:
             self.dim_menu_item if "menu_item_key" in keys else None,
         )
 
+    def order_lines_wide(self) -> DataFrame:
+        """The dashboard base: order lines with the attributes of all dimensions.
+
+        A fact that is already there is joined to the dimensions by its keys.
+        Otherwise lines get keys and attributes in one lookup per dimension,
+        so that they are shuffled once for it and not twice.
+        """
+        if "fact_orders" in self.__dict__:
+            return dashboard.order_lines_wide(
+                self.fact_orders, self.dim_date, self.dim_restaurant, self.dim_menu_item, self.dim_customer
+            )
+        dims = {"customer_key": self.dim_customer, "restaurant_key": self.dim_restaurant, "menu_item_key": self.dim_menu_item}
+        found = [self._dimension(f"described_{key}", dashboard.described(dim, key)) for key, dim in dims.items()]
+        attributes = [c for names in dashboard.ATTRIBUTES.values() for c in names]
+        lines = fact.fact_orders(self.stg_orders, self.dim_date, *found, attributes=attributes)
+        return dashboard.order_lines_wide(lines, self.dim_date)
+
     # Semantic views.
     def revenue_daily(self) -> DataFrame:
         return views.revenue_daily(self.order_facts("date_key"), self.dim_date)

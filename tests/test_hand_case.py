@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.operators.dashboard import described
 from ordermart.plans.dashboard import Dashboard, wide_from_warehouse
 from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import CUSTOMERS, MENU_ITEMS, ORDERS, RESTAURANTS
@@ -145,3 +146,13 @@ def test_formatted_kpis_and_explorer_csv(spark, wh, scratch):
     assert len(lines) == 4
     with open(glob.glob(f"{scratch}/csv/request_id=2/*.txt")[0], encoding="utf-8") as fh:
         assert fh.read().splitlines() == [lines[0]]
+
+
+def test_base_from_lines_equals_base_from_fact(wh):
+    listed_twice = wh.raw["raw_restaurants"].union(wh.raw["raw_restaurants"])
+    from_lines, from_fact = (Warehouse({**wh.raw, "raw_restaurants": listed_twice}) for _ in range(2))
+    assert described(from_lines.dim_restaurant, "restaurant_key").count() == 4
+    assert from_fact.fact_orders.columns
+    found, expected = from_lines.order_lines_wide().collect(), from_fact.order_lines_wide().collect()
+    assert len(found) == 16
+    assert sorted(map(str, found)) == sorted(map(str, expected))
