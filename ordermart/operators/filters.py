@@ -9,11 +9,10 @@ and earlier checks are not redone.
 
 Everything here is a join, not a loop over requests:
 
-* :func:`facet_index` stores, for each combination of selected facets (a
-  5-bit mask), the distinct facet values per calendar month with the set of
-  days (at most 31) on which they occur. Requests are exploded into the
-  months of their range and looked up by equal keys, so a request is only
-  compared with index rows that can match it.
+* :func:`facet_index` lists, for each selection that some request can come to,
+  the values that each other facet takes on its lines, and the days on which
+  they occur as one bitmap a month. A request reads one entry per facet and
+  compares the bitmaps with its range, whatever the range's length.
 * :func:`match_requests` pairs requests with lines by joining on the month and
   the request's most selective selection, then checks the rest. The work is
   proportional to the matched pairs, never to requests x lines.
@@ -21,16 +20,21 @@ Everything here is a join, not a loop over requests:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.dashboard import FACETS
+from ordermart.session import stored
 
 BIT = {f: 1 << i for i, f in enumerate(FACETS)}
 ALL_MASKS = 1 << len(FACETS)
 
+# Tasks that share the requests of one selection.
+PARTS = 8
+
 # Facets tried as the join pivot, most selective first.
 PIVOT_ORDER = ("restaurant_name", "cuisine", "region", "loyalty_tier", "order_channel")
 
@@ -67,63 +71,75 @@ def request_ranges(requests: DataFrame, wide: DataFrame) -> DataFrame:
     return requests.select("request_id", lo.alias("date_from"), hi.alias("date_to"), *FACETS)
 
 
-def _months(df: DataFrame) -> DataFrame:
-    months = F.sequence(F.trunc("date_from", "month"), F.trunc("date_to", "month"), _one_month())
-    return df.withColumn("month", F.explode_outer(months))
+# A month's days as one number: the month above, a bit for each day below.
+_DAY = "shiftleft(1L, dayofmonth(full_date) - 1)"
+_MONTH = "year({0}) * 12L + month({0})"
+_ALL_DAYS = (1 << 31) - 1
+
+
+def selection_of(cols: dict[str, Column]) -> Column:
+    """The selected values of all facets as one join key; NULL where a facet is not selected."""
+    return F.struct(*[cols.get(f, F.lit(None).cast("string")).alias(f) for f in FACETS])
+
+
+def with_selections(df: DataFrame, masks: Iterable[int] = range(ALL_MASKS)) -> DataFrame:
+    """Each row once per ``selection`` of its own facet values, for the given sets of selected facets; NULL is never selected."""
+    missing = reduce(lambda a, b: a + b, [F.when(F.col(f).isNull(), BIT[f]).otherwise(0) for f in FACETS])
+    chosen = df.withColumn("_mask", F.explode(F.array(*[F.lit(m) for m in masks]))).where(F.col("_mask").bitwiseAND(missing) == 0)
+    picked = {f: F.when(F.col("_mask").bitwiseAND(BIT[f]) != 0, F.col(f)) for f in FACETS}
+    return chosen.withColumn("selection", selection_of(picked)).drop("_mask")
 
 
-def facet_index(wide: DataFrame) -> DataFrame:
-    """Distinct facet values per mask and month, with the days they occur on.
+def facet_index(requests: DataFrame, wide: DataFrame) -> DataFrame:
+    """Values and days of each facet on the lines of every selection that ``requests`` can come to.
 
-    Columns: mask, month, k_<facet> (the value where the mask selects the
-    facet, else NULL) and days. A value set is listed only when every
-    selected facet is non-NULL, since a selection never equals NULL.
+    Columns: selection, facet (one that it does not select), value, and days
+    (one number a month). A request can come to its own selections and to
+    those that are left when some are reset.
     """
-    profiles = wide.select("full_date", *FACETS).distinct()
-    mask = F.col("mask")
-    expanded = profiles.withColumn("mask", F.explode(F.sequence(F.lit(0), F.lit(ALL_MASKS - 1))))
-    present = _all([((mask.bitwiseAND(BIT[f])) == 0) | F.col(f).isNotNull() for f in FACETS])
-    keys = [F.when(mask.bitwiseAND(BIT[f]) != 0, F.col(f)).alias(f"k_{f}") for f in FACETS]
+    asked = stored(with_selections(requests.select(*FACETS).distinct()).select("selection").distinct(), "asked-selections")
+    months = wide.groupBy(*FACETS, F.expr(_MONTH.format("full_date")).alias("month")).agg(F.expr(f"bit_or({_DAY})").alias("days"))
+    # Lines with the same values are one row from here on, so that the combinations are few.
+    profiles = months.groupBy(*FACETS).agg(F.collect_list(F.struct("month", "days")).alias("months"))
+    values = F.array(*[F.struct(F.lit(f).alias("facet"), F.when(F.col("selection")[f].isNull(), F.col(f)).alias("value")) for f in FACETS])
+    free = (
+        with_selections(profiles)
+        .join(asked, "selection", "left_semi")
+        .select("selection", "months", F.inline(values))
+        .where("value is not null")
+    )
+    merged = free.select("selection", "facet", "value", F.inline("months")).groupBy("selection", "facet", "value", "month")
     return (
-        expanded.where(present)
-        .select("mask", F.trunc("full_date", "month").alias("month"), *keys, "full_date")
-        .groupBy("mask", "month", *[f"k_{f}" for f in FACETS])
-        .agg(F.collect_set("full_date").alias("days"))
+        merged.agg(F.bit_or("days").alias("days"))
+        .groupBy("selection", "facet", "value")
+        .agg(F.collect_list(F.expr("shiftleft(month, 32) | days")).alias("days"))
     )
 
 
-def _mask_of(cols: dict[str, Column]) -> Column:
-    return reduce(lambda a, b: a + b, [F.when(c.isNotNull(), F.lit(BIT[f])).otherwise(F.lit(0)) for f, c in cols.items()])
+def _in_range(days: Column) -> Column:
+    """Whether one of the days lies between ``date_from`` and ``date_to``."""
+    first, last = F.expr(_MONTH.format("date_from")), F.expr(_MONTH.format("date_to"))
+    since = F.expr(f"shiftleft({_ALL_DAYS}L, dayofmonth(date_from) - 1)")
+    until = F.expr("shiftleft(1L, dayofmonth(date_to)) - 1")
 
+    def hit(of_month: Column) -> Column:
+        month = F.shiftright(of_month, 32)
+        asked = F.when(month == first, since).otherwise(_ALL_DAYS).bitwiseAND(F.when(month == last, until).otherwise(_ALL_DAYS))
+        return month.between(first, last) & (of_month.bitwiseAND(asked).bitwiseAND(_ALL_DAYS) != 0)
 
-def _in_range(days: Column) -> Column:
-    return F.exists(days, lambda d: (d >= F.col("date_from")) & (d <= F.col("date_to")))
+    return F.exists(days, hit)
 
 
 def resolve_filters(requests: DataFrame, wide: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Per request: the effective range and each facet's selection after resets."""
-    index = facet_index(wide) if index is None else index
-    state = request_ranges(requests, wide)
-    idx_cols = ["mask", "month", *[f"k_{f}" for f in FACETS], "days"]
+    index = facet_index(requests, wide) if index is None else index
+    state = request_ranges(requests, wide).distinct()
     for f in FACETS:
-        sel = {g: F.col(g) for g in FACETS}
-        probe = _months(state).withColumn("_mask", _mask_of(sel))
-        idx = index.select(*[F.col(c).alias(f"_i_{c}") for c in idx_cols])
-        cond = (
-            (F.col("_mask") == F.col("_i_mask"))
-            & (F.col("month") == F.col("_i_month"))
-            & _all([F.col(g).eqNullSafe(F.col(f"_i_k_{g}")) for g in FACETS])
-        )
-        joined = probe.join(idx, cond, "left")
-        hit = F.coalesce(F.exists(F.col("_i_days"), lambda d: (d >= F.col("date_from")) & (d <= F.col("date_to"))), F.lit(False))
-        keep = ["request_id", "date_from", "date_to", *FACETS]
-        state = (
-            joined.groupBy(*keep)
-            .agg(F.max(hit).alias("_ok"))
-            .withColumn(f, F.when(F.col("_ok"), F.col(f)))
-            .drop("_ok")
-        )
-    return state.select("request_id", "date_from", "date_to", *FACETS)
+        others = selection_of({g: F.col(g) for g in FACETS if g != f})
+        entries = index.where(F.col("facet") == f).select(F.col("selection").alias("_others"), F.col("value").alias("_value"), "days")
+        found = state.join(entries, (others == F.col("_others")) & (F.col(f) == F.col("_value")), "left")
+        state = found.withColumn(f, F.when(_in_range(F.col("days")), F.col(f))).select(*state.columns)
+    return state
 
 
 def facet_options(requests: DataFrame, wide: DataFrame, resolved: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
@@ -133,30 +149,23 @@ def facet_options(requests: DataFrame, wide: DataFrame, resolved: DataFrame | No
     ones their requested selections. Options are the distinct non-NULL values
     of the facet on lines in range that match those other selections.
     """
-    index = facet_index(wide) if index is None else index
+    index = facet_index(requests, wide) if index is None else index
     resolved = resolve_filters(requests, wide, index) if resolved is None else resolved
     asked = requests.select("request_id", *[F.col(f).alias(f"_asked_{f}") for f in FACETS])
-    base = resolved.join(asked, "request_id")
-    parts = []
+    checks = []
     for i, f in enumerate(FACETS):
-        others = {g: (F.col(g) if j < i else F.col(f"_asked_{g}")) for j, g in enumerate(FACETS) if g != f}
-        state = base.select("request_id", "date_from", "date_to", *[c.alias(f"_s_{g}") for g, c in others.items()])
-        probe = _months(state).withColumn(
-            "_mask", _mask_of({g: F.col(f"_s_{g}") for g in others}) + F.lit(BIT[f])
-        )
-        cond = (
-            (F.col("_mask") == F.col("mask"))
-            & (F.col("month") == F.col("_month"))
-            & _all([F.col(f"_s_{g}").eqNullSafe(F.col(f"k_{g}")) for g in others])
-        )
-        idx = index.withColumnRenamed("month", "_month")
-        hits = probe.join(idx, cond).where(_in_range(F.col("days")))
-        parts.append(hits.select("request_id", F.lit(f).alias("facet"), F.col(f"k_{f}").alias("value")).distinct())
-    options = reduce(DataFrame.unionByName, parts)
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("request_id", "facet").orderBy("value")
-    return options.withColumn("position", F.row_number().over(w).cast("int"))
+        others = {g: F.col(g) if j < i else F.col(f"_asked_{g}") for j, g in enumerate(FACETS) if j != i}
+        checks.append(F.struct(F.lit(f).alias("facet"), selection_of(others).alias("selection")))
+    checked = resolved.join(asked, "request_id").select("request_id", "date_from", "date_to", F.inline(F.array(*checks)))
+    # Sorted once per selection, so that the options of a request come in order without being shuffled.
+    # A selection that very many requests share is dealt over several tasks.
+    values = F.array_sort(F.collect_list(F.struct("value", "days"))).alias("values")
+    lists = index.groupBy("facet", "selection").agg(values).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    offered = checked.withColumn("part", F.pmod(F.hash("request_id"), F.lit(PARTS))).join(lists, ["facet", "selection", "part"])
+    options = F.filter("values", lambda v: _in_range(v["days"]))["value"]
+    return offered.select("request_id", "facet", F.posexplode(options).alias("position", "value")).select(
+        "request_id", "facet", "value", (F.col("position") + 1).alias("position")
+    )
 
 
 def _pivot(cols: dict[str, Column]) -> tuple[Column, Column]:

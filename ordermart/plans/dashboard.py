@@ -9,6 +9,7 @@ leave the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import filters, reports
 from ordermart.operators.request_measures import CellMeasures, PairMeasures
-from ordermart.operators.dashboard import FACETS, date_bounds
+from ordermart.operators.dashboard import FACETS, WIDE_COLUMNS, date_bounds
 from ordermart.plans.warehouse import Warehouse
-from ordermart.session import checkpoint_root, run_folder
+from ordermart.session import checkpoint_root, run_folder, stored
 
 CELL_KEYS = ["order_id", "full_date", "restaurant_name", "region", "item_name", "cuisine", "loyalty_tier", "order_channel"]
+FILTER_COLUMNS = ["full_date", *FACETS]
+REPORT_COLUMNS = [*CELL_KEYS, "qty", "gross_amount", "discount_amount", "net_amount"]
 
 
 def wide_from_warehouse(wh: Warehouse) -> DataFrame:
@@ -47,8 +50,11 @@ class Dashboard:
     requests: DataFrame
 
     @classmethod
-    def build(cls, spark: SparkSession, wh: Warehouse, requests: DataFrame, materialize: bool = True) -> "Dashboard":
-        wide = wide_from_warehouse(wh)
+    def build(
+        cls, spark: SparkSession, wh: Warehouse, requests: DataFrame, materialize: bool = True, columns: Sequence[str] = WIDE_COLUMNS
+    ) -> "Dashboard":
+        """``columns`` are those of the base that will be needed; the others are neither looked up nor written."""
+        wide = wide_from_warehouse(wh).select(*columns)
         if materialize:
             folder = run_folder(spark, "dashboard-wide")
             wide.write.parquet(folder)
@@ -57,10 +63,8 @@ class Dashboard:
 
     @cached_property
     def index(self) -> DataFrame:
-        """The facet index, written once: filter resolution and options each read it five times."""
-        folder = run_folder(self.spark, "dashboard-facet-index")
-        filters.facet_index(self.wide).write.parquet(folder)
-        return self.spark.read.parquet(folder)
+        """The facet index, written once: filter resolution reads it five times, and options once more."""
+        return stored(filters.facet_index(self.requests, self.wide), "dashboard-facet-index")
 
     @cached_property
     def resolved(self) -> DataFrame:

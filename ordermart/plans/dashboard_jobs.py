@@ -7,12 +7,14 @@ from the star, and answers every saved filter request in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import dashboard as operators
 from ordermart.operators import reports
 from ordermart.operators.dashboard import FACETS
-from ordermart.plans.dashboard import Dashboard, wide_from_warehouse
+from ordermart.plans.dashboard import FILTER_COLUMNS, REPORT_COLUMNS, Dashboard, wide_from_warehouse
 from ordermart.plans.warehouse import Warehouse
 from ordermart.session import run_folder
 from ordermart.sources.export import write_explorer_csv
@@ -21,14 +23,14 @@ from ordermart.sources.tables import read_table
 WIDE_WITH_REQUEST = ["request_id"]
 
 
-def _dashboard(spark: SparkSession, tables_dir: str) -> Dashboard:
-    """A dashboard over the tables as they are now.
+def _dashboard(spark: SparkSession, tables_dir: str, columns: Sequence[str] = REPORT_COLUMNS) -> Dashboard:
+    """A dashboard over the tables as they are now, with the columns that its caller needs.
 
     To ask for several reports on one state, build a
     :class:`~ordermart.plans.dashboard.Dashboard` once and keep it.
     """
     wh = Warehouse.from_landed(spark, tables_dir, store_dimensions=True)
-    return Dashboard.build(spark, wh, read_table(spark, tables_dir, "filter_requests"))
+    return Dashboard.build(spark, wh, read_table(spark, tables_dir, "filter_requests"), columns=columns)
 
 
 def order_lines_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,20 +44,20 @@ def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dashboard(spark, tables_dir).resolved
+    return _dashboard(spark, tables_dir, FILTER_COLUMNS).resolved
 
 
 def facet_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dashboard(spark, tables_dir).facet_options()
+    return _dashboard(spark, tables_dir, REPORT_COLUMNS).facet_options()
 
 
 def facet_options_unresolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Options of each facet as the filter widgets first show them, before impossible selections are reset."""
-    return _dashboard(spark, tables_dir).facet_options_unresolved()
+    return _dashboard(spark, tables_dir, REPORT_COLUMNS).facet_options_unresolved()
 
 
 def filtered_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dashboard(spark, tables_dir).filtered_lines()
+    return _dashboard(spark, tables_dir, operators.WIDE_COLUMNS).filtered_lines()
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
