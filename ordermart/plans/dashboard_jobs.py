@@ -53,7 +53,7 @@ def facet_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def facet_options_unresolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Options of each facet as the filter widgets first show them, before impossible selections are reset."""
-    return _dashboard(spark, tables_dir, REPORT_COLUMNS).facet_options_unresolved()
+    return _dashboard(spark, tables_dir, FILTER_COLUMNS).facet_options_unresolved()
 
 
 def filtered_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
