@@ -48,7 +48,7 @@ def resolve_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def facet_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dashboard(spark, tables_dir, REPORT_COLUMNS).facet_options()
+    return _dashboard(spark, tables_dir, FILTER_COLUMNS).facet_options()
 
 
 def facet_options_unresolved(spark: SparkSession, tables_dir: str) -> DataFrame:
