@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import filters
 from ordermart.operators.request_measures import CellMeasures, PairMeasures
+from ordermart.plans.dashboard import line_cells
 from tests.compare import normalized
 
 LINE_SCHEMA = (
@@ -89,3 +90,12 @@ def test_top_by_day_keeps_each_request_top(measures):
         return present.withColumn("p", F.row_number().over(w)).where("p <= 3").select("request_id", *keys, "net_amount", "orders", "p")
 
     assert normalized(top(cells.top_by_day(keys, 3, order)).collect()) == normalized(top(pairs.grouped(keys)).collect())
+
+
+def test_orders_are_counted_where_their_lines_are(spark):
+    lines = line_cells(spark.createDataFrame(_lines(), LINE_SCHEMA))
+    keyed = CellMeasures(lines, spark.createDataFrame(REQUESTS, REQUEST_SCHEMA)).lines
+    counted = keyed.groupBy("selection", "full_date").agg(F.count_distinct("order_id"))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert ["order_id" in line for line in shuffles] == [False, True]
