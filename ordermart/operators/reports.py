@@ -3,7 +3,7 @@
 Every report takes ``m``, a source of per-request measures by group (see
 :mod:`ordermart.operators.request_measures`): ``m.grouped(keys)`` returns
 ``request_id``, the keys, the summed ``net_amount``, ``gross_amount``,
-``discount_amount`` and ``qty``, and the distinct ``orders``.
+``discount_amount`` and ``qty`` (or those named in ``sums``), and the distinct ``orders``.
 
 Group-bys drop groups with a NULL key, sums skip NULLs and show 0 when
 nothing is left. Money is summed exactly as decimals and converted to double
@@ -76,7 +76,7 @@ def formatted_kpis(k: DataFrame) -> DataFrame:
 
 
 def revenue_trend(m) -> DataFrame:
-    g = _present(m.grouped(["full_date"]), ["full_date"])
+    g = _present(m.grouped(["full_date"], sums=["net_amount"]), ["full_date"])
     g = g.select("request_id", "full_date", _revenue().alias("revenue"), "orders")
     return _rank(g, [F.col("full_date")])
 
@@ -88,20 +88,20 @@ def _share(g: DataFrame) -> DataFrame:
 
 
 def cuisine_mix(m) -> DataFrame:
-    g = _present(m.grouped(["cuisine"], orders=False), ["cuisine"])
+    g = _present(m.grouped(["cuisine"], orders=False, sums=["net_amount"]), ["cuisine"])
     g = _share(g.select("request_id", "cuisine", _revenue().alias("revenue"), _exact().alias("_exact")))
     return _rank(g, [F.col("_exact").desc(), F.col("cuisine")]).select("request_id", "cuisine", "revenue", "share", "position")
 
 
 def channel_revenue(m) -> DataFrame:
-    g = _present(m.grouped(["order_channel"]), ["order_channel"])
+    g = _present(m.grouped(["order_channel"], sums=["net_amount"]), ["order_channel"])
     g = g.select("request_id", "order_channel", _revenue().alias("revenue"), "orders", _exact().alias("_exact"))
     return _rank(g, [F.col("_exact"), F.col("order_channel")]).drop("_exact")
 
 
 def top_menu_items(m, k: DataFrame, n: int = 5) -> DataFrame:
     keys = ["item_name", "cuisine"]
-    g = _present(m.grouped(keys), keys).select(
+    g = _present(m.grouped(keys, sums=["net_amount", "qty"]), keys).select(
         "request_id", *keys, _revenue().alias("revenue"), F.coalesce(F.col("qty"), F.lit(0)).cast("bigint").alias("qty"),
         "orders", _exact().alias("_exact"),
     )
@@ -116,13 +116,13 @@ def top_menu_items(m, k: DataFrame, n: int = 5) -> DataFrame:
 
 def top_restaurants(m, n: int = 6) -> DataFrame:
     keys = ["restaurant_name", "region"]
-    g = _present(m.grouped(keys), keys).select("request_id", *keys, _revenue().alias("revenue"), "orders", _exact().alias("_exact"))
+    g = _present(m.grouped(keys, sums=["net_amount"]), keys).select("request_id", *keys, _revenue().alias("revenue"), "orders", _exact().alias("_exact"))
     ranked = _rank(g, [F.col("_exact").desc(), F.col("restaurant_name"), F.col("region")])
     return ranked.where(F.col("position") <= n).drop("_exact")
 
 
 def region_comparison(m) -> DataFrame:
-    g = _present(m.grouped(["region"]), ["region"]).select(
+    g = _present(m.grouped(["region"], sums=["net_amount"]), ["region"]).select(
         "request_id", "region", _revenue().alias("revenue"), "orders", _exact().alias("_exact")
     )
     return _rank(g, [F.col("_exact").desc(), F.col("region")]).drop("_exact")
@@ -130,12 +130,12 @@ def region_comparison(m) -> DataFrame:
 
 def peak_days(m) -> DataFrame:
     keys = ["day_of_week", "weekday_number"]
-    g = _present(m.grouped(keys), keys)
+    g = _present(m.grouped(keys, sums=["net_amount"]), keys)
     return g.select("request_id", "day_of_week", F.col("weekday_number").cast("int"), _revenue().alias("revenue"), "orders")
 
 
 def loyalty_analysis(m) -> DataFrame:
-    g = _present(m.grouped(["loyalty_tier"]), ["loyalty_tier"])
+    g = _present(m.grouped(["loyalty_tier"], sums=["net_amount"]), ["loyalty_tier"])
     g = _share(g.select("request_id", "loyalty_tier", _revenue().alias("revenue"), "orders", _exact().alias("_exact")))
     return _rank(g, [F.col("loyalty_tier")]).select("request_id", "loyalty_tier", "revenue", "orders", "share", "position")
 
@@ -145,7 +145,7 @@ EXPLORER_KEY = ["full_date", "restaurant_name", "item_name", "loyalty_tier", "re
 
 def data_explorer(m, n: int = 7) -> DataFrame:
     order = [_exact().desc(), *[F.col(c) for c in EXPLORER_KEY]]
-    g = _present(m.top_by_day(EXPLORER_KEY, n, order), EXPLORER_KEY)
+    g = _present(m.top_by_day(EXPLORER_KEY, n, order, sums=["net_amount", "qty"]), EXPLORER_KEY)
     g = g.select(
         "request_id", *EXPLORER_KEY, "orders", F.coalesce(F.col("qty"), F.lit(0)).cast("bigint").alias("quantity"),
         _revenue().alias("revenue"), _exact().alias("_exact"),

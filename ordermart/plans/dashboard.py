@@ -84,7 +84,7 @@ class Dashboard:
     @cached_property
     def measures(self):
         """Per-request measures from cells."""
-        return CellMeasures(line_cells(self.wide), self.resolved)
+        return CellMeasures(self.wide, self.resolved)
 
     def pair_measures(self) -> PairMeasures:
         """Measures from explicit (request, line) pairs: the brute-force check."""

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.operators import filters
-from ordermart.operators.request_measures import CellMeasures, PairMeasures
+from ordermart.operators.request_measures import STRETCHES, CellMeasures, PairMeasures, _stretches
 from ordermart.plans.dashboard import line_cells
 from tests.compare import normalized
 
@@ -99,3 +99,22 @@ def test_orders_are_counted_where_their_lines_are(spark):
     plan = counted._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert ["order_id" in line for line in shuffles] == [False, True]
+
+
+def test_day_cells_are_shared_by_selections_of_the_group(spark):
+    """A group that names a facet needs one series of days, however many values of that facet are requested."""
+    lines = spark.createDataFrame(_lines(), LINE_SCHEMA)
+    asked = [(i, dt.date(2024, 1, 20), dt.date(2024, 4, 30), r, None, None, None, None) for i, r in enumerate([None, "North", "South", "north"])]
+    m = CellMeasures(lines, spark.createDataFrame(asked, REQUEST_SCHEMA))
+    cells = m._cells(["region"], m._open_selections(["region"]))
+    assert cells.count() == lines.select("region", "full_date").distinct().count()
+
+
+@pytest.mark.parametrize("first, last", [(0, 0), (3, 700), (7, 8), (8, 15), (-9, 1100), (64, 575), (511, 1023)])
+def test_stretches_cover_each_day_once(spark, first, last):
+    one = spark.range(1)
+    days = []
+    for length, longer in zip(STRETCHES, [*STRETCHES[1:], None]):
+        found = one.select(_stretches(F.lit(first), F.lit(last + 1), length, longer)).first()[0] or []
+        days += [i * length + d for i in found for d in range(length)]
+    assert sorted(days) == list(range(first, last + 1))
