@@ -97,23 +97,26 @@ def facet_index(requests: DataFrame, wide: DataFrame) -> DataFrame:
     (one number a month). A request can come to its own selections and to
     those that are left when some are reset.
     """
-    asked = stored(with_selections(requests.select(*FACETS).distinct()).select("selection").distinct(), "asked-selections")
+    asked = with_selections(requests.select(*FACETS).distinct()).select("selection").distinct()
+    asked = stored(asked.withColumn("number", F.monotonically_increasing_id()), "asked-selections")
     months = wide.groupBy(*FACETS, F.expr(_MONTH.format("full_date")).alias("month")).agg(F.expr(f"bit_or({_DAY})").alias("days"))
     # Lines with the same values are one row from here on, so that the combinations are few.
-    profiles = months.groupBy(*FACETS).agg(F.collect_list(F.struct("month", "days")).alias("months"))
+    # All of a restaurant name lie together: what they add to an entry is merged before it is shuffled.
+    profiles = months.repartition("restaurant_name").groupBy(*FACETS).agg(F.collect_list(F.struct("month", "days")).alias("months"))
     values = F.array(*[F.struct(F.lit(f).alias("facet"), F.when(F.col("selection")[f].isNull(), F.col(f)).alias("value")) for f in FACETS])
     free = (
         with_selections(profiles)
-        .join(asked, "selection", "left_semi")
-        .select("selection", "months", F.inline(values))
+        .join(asked, "selection")
+        .select("number", "months", F.inline(values))
         .where("value is not null")
     )
-    merged = free.select("selection", "facet", "value", F.inline("months")).groupBy("selection", "facet", "value", "month")
-    return (
+    merged = free.select("number", "facet", "value", F.inline("months")).groupBy("number", "facet", "value", "month")
+    entries = (
         merged.agg(F.bit_or("days").alias("days"))
-        .groupBy("selection", "facet", "value")
+        .groupBy("number", "facet", "value")
         .agg(F.collect_list(F.expr("shiftleft(month, 32) | days")).alias("days"))
     )
+    return entries.join(asked, "number").select("selection", "facet", "value", "days")
 
 
 def _in_range(days: Column) -> Column:

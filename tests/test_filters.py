@@ -4,10 +4,12 @@ Lines and requests are made up for the tests.
 """
 
 import datetime as dt
+import re
 
 import pytest
 
 from ordermart.operators.dashboard import FACETS
+from ordermart.operators.filters import facet_index
 from ordermart.plans.dashboard import Dashboard
 
 LINES = "full_date date, region string, restaurant_name string, cuisine string, loyalty_tier string, order_channel string"
@@ -26,6 +28,13 @@ def test_index_has_one_row_per_value_however_many_months(spark):
     assert d.index.count() == 11
 
 
+def test_index_entries_are_merged_per_restaurant_and_shuffled_by_number(spark):
+    d = _dashboard(spark, [dt.date(2024, 1, 31)], [(1, None, None, "North", None, None, None, None)])
+    plan = facet_index(d.requests, d.wide)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((\w+)#", plan)
+    assert keys[-2:] == ["restaurant_name", "region"] and set(keys[:-2]) == {"number"}
+
+
 @pytest.mark.parametrize("first, last, found", [
     ("2024-01-31", "2024-01-31", True), ("2024-01-30", "2024-01-30", False), ("2024-02-01", "2024-02-28", False),
     ("2024-02-01", "2024-03-01", True), ("2024-03-02", "2024-04-30", False), ("2024-01-01", "2024-12-31", True),
