@@ -15,11 +15,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps read the files, so a lost executor costs no recomputation of
     what came before. Spark deletes the shuffle files of finished steps when
     the JVM collects what refers to them, so it is asked to do that here.
+    Most of these tables hold whole texts, which Zstandard packs tighter than
+    Spark's default.
     """
     jvm = df.sparkSession.sparkContext._jvm
     jvm.System.gc()
     folder = run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
